@@ -117,11 +117,9 @@ def valid_events(bronze_events: DataFrame) -> DataFrame:
     )
 
 
-SURVIVOR_ORDER = (
-    *latest_first("_ingest_ts"),
-    *nulls_last("duration"),
-    *nulls_last("_source_file"),
-)
+def survivor_order() -> list:
+    """Latest landing first, then smallest duration, then smallest source file."""
+    return [*latest_first("_ingest_ts"), *nulls_last("duration"), *nulls_last("_source_file")]
 
 
 def dedup_events(valid: DataFrame) -> DataFrame:
@@ -129,7 +127,7 @@ def dedup_events(valid: DataFrame) -> DataFrame:
     survivors = keep_survivors(
         valid,
         keys=EVENT_KEY,
-        order=SURVIVOR_ORDER,
+        order=survivor_order(),
         carry=("duration", "_ingest_ts", "_source_file"),
     )
     return survivors.select(
