@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.plans import gold, reports, silver
+from eventmart.plans import analytics, gold, reports, silver
 from eventmart.session import use_utc
 from eventmart.sources.tables import Bronze, read_bronze
 
@@ -97,3 +97,122 @@ def heavy_listeners_top(spark: SparkSession, folder: str) -> DataFrame:
 def top_episodes_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per date, the three most completed episodes."""
     return reports.top_episodes_per_day(gold_episode_daily(spark, folder))
+
+
+def _silver_flagged(spark: SparkSession, folder: str) -> DataFrame:
+    b = _bronze(spark, folder)
+    return silver.build_silver(b.events, b.users, b.episodes, match_flags=True)
+
+
+def episode_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime plays, completes, listeners and dates per listened episode."""
+    return analytics.episode_lifetime_summary(_silver_flagged(spark, folder))
+
+
+def country_daily_listen_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Listens, listeners and reported seconds per country and day."""
+    return analytics.country_daily_listen_time(silver_events(spark, folder))
+
+
+def podcast_catalogue_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogued versus listened episodes per show."""
+    b = _bronze(spark, folder)
+    s = silver.build_silver(b.events, b.users, b.episodes)
+    return analytics.podcast_catalogue_coverage(silver.dim_episodes(b.episodes), s)
+
+
+def daily_active_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily active and listening users, events, plays and completes."""
+    return analytics.daily_active_listeners(silver_events(spark, folder))
+
+
+def rolling_active_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and 28-day active users and stickiness for every date."""
+    return analytics.rolling_active_listeners(silver_events(spark, folder))
+
+
+def episode_listen_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Listen-through rate per episode."""
+    return analytics.episode_listen_through(silver_events(spark, folder))
+
+
+def episode_completion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Players, completers and completions after play per episode."""
+    return analytics.episode_completion_funnel(silver_events(spark, folder))
+
+
+def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of signup cohorts."""
+    b = _bronze(spark, folder)
+    s = silver.build_silver(b.events, b.users, b.episodes)
+    return analytics.signup_cohort_retention(silver.dim_users(b.users), s)
+
+
+def new_vs_returning_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """First-time versus returning active users per day."""
+    return analytics.new_vs_returning_daily(silver_events(spark, folder))
+
+
+def hourly_listening_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners by UTC weekday and hour."""
+    return analytics.hourly_listening_heatmap(silver_events(spark, folder))
+
+
+def episode_release_first_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Listens in each episode's first seven days after release."""
+    return analytics.episode_release_first_week(silver_events(spark, folder))
+
+
+def trending_episodes_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes with the strongest growth in plays, latest week over the week before."""
+    return analytics.trending_episodes(silver_events(spark, folder))
+
+
+def podcast_country_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Listens per show and country, and the country's share of the show."""
+    return analytics.podcast_country_share(silver_events(spark, folder))
+
+
+def top_episodes_per_podcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each show's three most completed episodes."""
+    return analytics.top_episodes_per_podcast(silver_events(spark, folder))
+
+
+def user_first_listen(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's first listen and days since signup."""
+    return analytics.user_first_listen(silver_events(spark, folder))
+
+
+def podcast_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily plays, completes, listeners, seconds and episodes per show."""
+    return analytics.podcast_daily_rollup(silver_events(spark, folder))
+
+
+def episode_daily_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Episode-days with plays far above their trailing four-week level."""
+    return analytics.episode_daily_anomalies(gold_episode_daily(spark, folder))
+
+
+def approx_episode_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listeners per episode and day."""
+    return analytics.approx_episode_daily_listeners(silver_events(spark, folder))
+
+
+def ltr_percentiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 10th, 50th and 90th percentile listen-through rate per country."""
+    return analytics.ltr_percentiles_by_country(silver_events(spark, folder))
+
+
+def heavy_hitter_episodes_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Most played episodes from a bounded-memory sketch."""
+    return analytics.heavy_hitter_episodes(silver_events(spark, folder))
+
+
+def sampled_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproducible 1% sample of silver events."""
+    return analytics.sampled_event_audit(silver_events(spark, folder))
+
+
+def session_summary_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily listening-session statistics (30-minute inactivity gap)."""
+    return analytics.session_summary_daily(silver_events(spark, folder))
