@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.plans import analytics, gold, reports, silver
+from eventmart.plans import analytics, gold, quality, reports, silver
 from eventmart.session import use_utc
 from eventmart.sources.tables import Bronze, read_bronze
 
@@ -216,3 +216,88 @@ def sampled_event_audit(spark: SparkSession, folder: str) -> DataFrame:
 def session_summary_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily listening-session statistics (30-minute inactivity gap)."""
     return analytics.session_summary_daily(silver_events(spark, folder))
+
+
+def silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Conservation check of one silver build."""
+    b = _bronze(spark, folder)
+    flagged = silver.build_silver(b.events, b.users, b.episodes, match_flags=True)
+    return quality.silver_reconciliation(b.events, flagged)
+
+
+def layer_row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the bronze feeds and the silver outputs."""
+    b = _bronze(spark, folder)
+    return quality.layer_row_audit(
+        {
+            "bronze_users": b.users,
+            "bronze_episodes": b.episodes,
+            "bronze_events": b.events,
+            "silver_events": silver.build_silver(b.events, b.users, b.episodes),
+            "silver_events_rejected": silver.quarantine(b.events),
+        }
+    )
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs, min, max and distinct values per column of the landed events."""
+    return quality.column_profile(_bronze(spark, folder).events)
+
+
+def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per landing date and broken rule."""
+    return quality.reject_reason_summary(_bronze(spark, folder).events)
+
+
+def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated events per landed file: exact copies, redeliveries, conflicts."""
+    return quality.duplicate_event_report(_bronze(spark, folder).events)
+
+
+def unknown_reference_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows with ids missing from the dimension feeds, per day."""
+    return quality.unknown_reference_report(_silver_flagged(spark, folder))
+
+
+def user_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose landed rows disagree on country."""
+    b = _bronze(spark, folder)
+    return quality.user_country_conflicts(b.users, silver.dim_users(b.users))
+
+
+def user_country_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of each user's country across landings."""
+    return quality.user_country_history(_bronze(spark, folder).users)
+
+
+def file_lineage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed event file: rows, rejects, survivors, repeats and time range."""
+    b = _bronze(spark, folder)
+    return quality.file_lineage_summary(b.events, silver.build_silver(b.events, b.users, b.episodes))
+
+
+def episode_catalog_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows with problems that would silently become NULL downstream."""
+    return quality.episode_catalog_issues(_bronze(spark, folder).episodes)
+
+
+def daily_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed health per landing day."""
+    b = _bronze(spark, folder)
+    flagged = silver.build_silver(b.events, b.users, b.episodes, match_flags=True)
+    return quality.daily_quality_scorecard(b.events, flagged)
+
+
+def near_valid_event_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected event types that differ from a valid one only by case or spaces."""
+    return quality.near_valid_event_types(_bronze(spark, folder).events)
+
+
+def users_feed_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems in the users feed by kind."""
+    return quality.users_feed_issues(_bronze(spark, folder).users)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time, late and early-landed rows per event date."""
+    return quality.late_arrival_report(_bronze(spark, folder).events)
