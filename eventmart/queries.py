@@ -10,9 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.plans import analytics, gold, quality, reports, silver
-from eventmart.session import use_utc
-from eventmart.sources.tables import Bronze, read_bronze
+from eventmart.plans import analytics, gold, quality, refresh, reports, silver
+from eventmart.session import new_run_dir, use_utc
+from eventmart.sources import landing
+from eventmart.sources.tables import (
+    Bronze,
+    Warehouse,
+    create_namespaces,
+    read_bronze,
+    read_raw_lines,
+    read_table,
+    replace_table,
+)
 
 
 def _bronze(spark: SparkSession, folder: str) -> Bronze:
@@ -301,3 +310,44 @@ def users_feed_issues(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """On-time, late and early-landed rows per event date."""
     return quality.late_arrival_report(_bronze(spark, folder).events)
+
+
+def _landing_run(spark: SparkSession) -> Warehouse:
+    return Warehouse(new_run_dir(spark, "landing"))
+
+
+def land_users_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Land arriving user CSV files into a bronze users table and read it back."""
+    use_utc(spark)
+    lines = landing.csv_lines_of(read_raw_lines(spark, folder), "users")
+    wh = _landing_run(spark)
+    create_namespaces(spark, wh)
+    replace_table(landing.land_csv_lines(lines, landing.USER_COLUMNS), wh, "bronze_users")
+    return read_table(spark, wh, "bronze_users")
+
+
+def land_episodes_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Land arriving episode CSV files into a bronze episodes table and read it back."""
+    use_utc(spark)
+    lines = landing.csv_lines_of(read_raw_lines(spark, folder), "episodes")
+    wh = _landing_run(spark)
+    create_namespaces(spark, wh)
+    replace_table(landing.land_csv_lines(lines, landing.EPISODE_COLUMNS), wh, "bronze_episodes")
+    return read_table(spark, wh, "bronze_episodes")
+
+
+def land_events_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Land arriving JSON event files into a bronze events table and read it back."""
+    use_utc(spark)
+    lines = landing.json_lines_of(read_raw_lines(spark, folder))
+    wh = _landing_run(spark)
+    create_namespaces(spark, wh)
+    replace_table(landing.land_json_lines(lines), wh, "bronze_events")
+    return read_table(spark, wh, "bronze_events")
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild silver, quarantine and the three marts; return their row counts."""
+    b = _bronze(spark, folder)
+    counts, _ = refresh.full_refresh(spark, b, Warehouse(new_run_dir(spark, "refresh")))
+    return counts
