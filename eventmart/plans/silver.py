@@ -142,20 +142,23 @@ def dedup_events(valid: DataFrame) -> DataFrame:
     )
 
 
-def dim_users(bronze_users: DataFrame) -> DataFrame:
-    """One typed row per user id, the latest landing winning.
-
-    Rows without an id are dropped; ids match as exact text. Ties on landing time
-    go to the earliest signup date, then the smallest country, then the smallest
-    source file (NULLs last throughout).
-    """
-    typed = bronze_users.where(F.col("user_id").isNotNull()).select(
+def typed_users(bronze_users: DataFrame) -> DataFrame:
+    """Landed users with a non-NULL id, signup date typed, lineage kept."""
+    return bronze_users.where(F.col("user_id").isNotNull()).select(
         "user_id",
         parse_date("signup_date").alias("signup_date"),
         "country",
         "_ingest_ts",
         "_source_file",
     )
+
+
+def conform_users(typed: DataFrame) -> DataFrame:
+    """Survivor per user id among typed rows, lineage kept (see ``dim_users``).
+
+    The survivor of a union is the survivor of the survivors, so a stored
+    dimension merges with a new drop by running this over both.
+    """
     return keep_survivors(
         typed,
         keys=("user_id",),
@@ -165,19 +168,23 @@ def dim_users(bronze_users: DataFrame) -> DataFrame:
             *nulls_last("country"),
             *nulls_last("_source_file"),
         ),
-        carry=("signup_date", "country"),
+        carry=("signup_date", "country", "_ingest_ts", "_source_file"),
     )
 
 
-def dim_episodes(bronze_episodes: DataFrame) -> DataFrame:
-    """One typed row per episode id, the latest landing winning.
+def dim_users(bronze_users: DataFrame) -> DataFrame:
+    """One typed row per user id, the latest landing winning.
 
-    ``title`` becomes ``episode_title`` unchanged; ``duration_seconds`` becomes
-    the INT ``episode_duration_seconds`` when it is a whole number (0 and -1
-    stay), else NULL. Ties on landing time go to the smallest podcast id, title,
-    release date and length in turn (NULLs last), then the smallest source file.
+    Rows without an id are dropped; ids match as exact text. Ties on landing time
+    go to the earliest signup date, then the smallest country, then the smallest
+    source file (NULLs last throughout).
     """
-    typed = bronze_episodes.where(F.col("episode_id").isNotNull()).select(
+    return conform_users(typed_users(bronze_users)).select("user_id", "signup_date", "country")
+
+
+def typed_episodes(bronze_episodes: DataFrame) -> DataFrame:
+    """Landed episodes with a non-NULL id, typed, lineage kept."""
+    return bronze_episodes.where(F.col("episode_id").isNotNull()).select(
         "episode_id",
         "podcast_id",
         F.col("title").alias("episode_title"),
@@ -186,6 +193,10 @@ def dim_episodes(bronze_episodes: DataFrame) -> DataFrame:
         "_ingest_ts",
         "_source_file",
     )
+
+
+def conform_episodes(typed: DataFrame) -> DataFrame:
+    """Survivor per episode id among typed rows, lineage kept (see ``dim_episodes``)."""
     return keep_survivors(
         typed,
         keys=("episode_id",),
@@ -197,7 +208,27 @@ def dim_episodes(bronze_episodes: DataFrame) -> DataFrame:
             *nulls_last("episode_duration_seconds"),
             *nulls_last("_source_file"),
         ),
-        carry=("podcast_id", "episode_title", "release_date", "episode_duration_seconds"),
+        carry=(
+            "podcast_id",
+            "episode_title",
+            "release_date",
+            "episode_duration_seconds",
+            "_ingest_ts",
+            "_source_file",
+        ),
+    )
+
+
+def dim_episodes(bronze_episodes: DataFrame) -> DataFrame:
+    """One typed row per episode id, the latest landing winning.
+
+    ``title`` becomes ``episode_title`` unchanged; ``duration_seconds`` becomes
+    the INT ``episode_duration_seconds`` when it is a whole number (0 and -1
+    stay), else NULL. Ties on landing time go to the smallest podcast id, title,
+    release date and length in turn (NULLs last), then the smallest source file.
+    """
+    return conform_episodes(typed_episodes(bronze_episodes)).select(
+        "episode_id", "podcast_id", "episode_title", "release_date", "episode_duration_seconds"
     )
 
 

@@ -9,8 +9,9 @@ a fresh folder inside the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventmart.plans import analytics, gold, quality, refresh, reports, silver
+from eventmart.plans import analytics, gold, incremental, quality, refresh, reports, silver
 from eventmart.session import new_run_dir, use_utc
 from eventmart.sources import landing
 from eventmart.sources.tables import (
@@ -351,3 +352,65 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     b = _bronze(spark, folder)
     counts, _ = refresh.full_refresh(spark, b, Warehouse(new_run_dir(spark, "refresh")))
     return counts
+
+
+def _fresh_warehouse(spark: SparkSession, folder: str, build_layers: bool = True) -> Warehouse:
+    wh = Warehouse(new_run_dir(spark, "incremental"))
+    create_namespaces(spark, wh)
+    incremental.initialize(spark, _bronze(spark, folder), wh, build_layers=build_layers)
+    return wh
+
+
+def _drops(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw_lines(spark, folder)
+
+
+def users_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the arriving user drop into the users dimension; return the dimension."""
+    wh = _fresh_warehouse(spark, folder, build_layers=False)
+    drop = landing.csv_lines_of(_drops(spark, folder), "users")
+    incremental.upsert_users(spark, wh, drop, F.col("arrived_at"))
+    return read_table(spark, wh, "dim_users").select("user_id", "signup_date", "country")
+
+
+def episodes_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the arriving episode drop into the episodes dimension; return it."""
+    wh = _fresh_warehouse(spark, folder, build_layers=False)
+    drop = landing.csv_lines_of(_drops(spark, folder), "episodes")
+    incremental.upsert_episodes(spark, wh, drop, F.col("arrived_at"))
+    return read_table(spark, wh, "dim_episodes").select(
+        "episode_id", "podcast_id", "episode_title", "release_date", "episode_duration_seconds"
+    )
+
+
+def _apply_all_drops(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    wh = _fresh_warehouse(spark, folder)
+    raw = _drops(spark, folder)
+    arrived = F.col("arrived_at")
+    changed = incremental.DimensionChange(
+        users=incremental.upsert_users(spark, wh, landing.csv_lines_of(raw, "users"), arrived),
+        episodes=incremental.upsert_episodes(spark, wh, landing.csv_lines_of(raw, "episodes"), arrived),
+    )
+    touched = incremental.upsert_events(spark, wh, landing.json_lines_of(raw), arrived, changed)
+    return wh, touched
+
+
+def silver_events_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the arriving user, episode and event drops into silver; return silver."""
+    wh, _ = _apply_all_drops(spark, folder)
+    return read_table(spark, wh, "silver_events")
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """After the silver upsert, refresh the marts; return the episode-day mart."""
+    wh, touched = _apply_all_drops(spark, folder)
+    incremental.refresh_gold(spark, wh, touched)
+    return read_table(spark, wh, "gold_episode_daily")
+
+
+def reprocess_event_dates(
+    spark: SparkSession, folder: str, from_date: str = "2024-03-01", to_date: str = "2024-03-07"
+) -> DataFrame:
+    """Rebuild silver and the episode-day mart for a date range; return its silver rows."""
+    wh = _fresh_warehouse(spark, folder)
+    return incremental.reprocess_dates(spark, wh, from_date, to_date)

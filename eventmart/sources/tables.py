@@ -7,6 +7,7 @@ where its inputs are read from.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,20 @@ GOLD_COUNTRY_LTR = _schema(
 )
 
 
+DIM_USERS_STATE = _schema(
+    ("user_id", S), ("signup_date", T.DateType()), ("country", S), ("_ingest_ts", TS), ("_source_file", S)
+)
+DIM_EPISODES_STATE = _schema(
+    ("episode_id", S),
+    ("podcast_id", S),
+    ("episode_title", S),
+    ("release_date", T.DateType()),
+    ("episode_duration_seconds", T.IntegerType()),
+    ("_ingest_ts", TS),
+    ("_source_file", S),
+)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     layer: str
@@ -110,7 +125,13 @@ DECLARED_TABLES = (
     TableSpec("gold", "gold_country_ltr", GOLD_COUNTRY_LTR, None, "Listen-through rate per country"),
 )
 
-SPECS = {t.name: t for t in DECLARED_TABLES}
+# Conformed dimensions kept with the lineage that decides later merges.
+DIMENSION_TABLES = (
+    TableSpec("silver", "dim_users", DIM_USERS_STATE, None, "Conformed users with lineage"),
+    TableSpec("silver", "dim_episodes", DIM_EPISODES_STATE, None, "Conformed episodes with lineage"),
+)
+
+SPECS = {t.name: t for t in (*DECLARED_TABLES, *DIMENSION_TABLES)}
 
 
 @dataclass(frozen=True)
@@ -157,6 +178,50 @@ def create_declared_tables(spark: SparkSession, wh: Warehouse) -> None:
         )
 
 
+def append_table(df: DataFrame, wh: Warehouse, table: str) -> None:
+    """Append rows to a declared table (created on first use)."""
+    spec = SPECS[table]
+    out = df.select(*[f.name for f in spec.schema.fields])
+    writer = out.write.mode("append").format("parquet").option("path", wh.path(table))
+    if spec.partition_by:
+        writer = writer.partitionBy(spec.partition_by)
+    writer.saveAsTable(wh.qualified(table))
+
+
+def overwrite_partitions(df: DataFrame, wh: Warehouse, table: str) -> None:
+    """Replace only the partitions of a partitioned table that ``df`` has rows for.
+
+    Partitions without rows in ``df`` are left exactly as they were.
+    """
+    spark = df.sparkSession
+    spec = SPECS[table]
+    target = spark.table(wh.qualified(table))
+    out = df.select(*target.columns).hint("rebalance", spec.partition_by)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        out.write.mode("overwrite").insertInto(wh.qualified(table))
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    spark.catalog.refreshTable(wh.qualified(table))
+
+
+def stage(df: DataFrame, wh: Warehouse, label: str) -> DataFrame:
+    """Write ``df`` to a fresh staging folder and read it back.
+
+    Used before replacing a table that ``df`` was computed from: the new rows
+    are safe on shared storage before any old file is touched, and the lineage
+    back to the table is cut.
+    """
+    path = f"{wh.root}/_staging/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def replace_table(df: DataFrame, wh: Warehouse, table: str) -> None:
     """Replace a declared table's rows (all partitions) with ``df``.
 
