@@ -115,29 +115,30 @@ def dimensions(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFrame
     return read_table(spark, wh, "dim_users"), read_table(spark, wh, "dim_episodes")
 
 
-def upsert_events(
+def merge_landed_events(
     spark: SparkSession,
     wh: Warehouse,
-    drop_lines: DataFrame,
-    arrived_at: Column,
+    landed: DataFrame,
     changed: DimensionChange | None = None,
+    users: DataFrame | None = None,
+    episodes: DataFrame | None = None,
 ) -> DataFrame:
-    """Land a JSON event drop and merge it into silver by event key.
-
-    Invalid rows are appended to the quarantine. The dates touched are those
-    of the drop's valid events plus the dates of silver rows whose user or
-    episode changed in ``changed``; only they are recomputed and rewritten.
-    Returns the touched dates.
+    """Merge landed event rows (bronze shape) into quarantine and silver.
+
+    Invalid rows are appended to the quarantine unless their source file is
+    there already. The dates touched are those of the valid rows plus the dates
+    of silver rows whose user or episode changed in ``changed``; only those
+    partitions are recomputed (survivors of stored rows and new rows, enriched
+    from ``users``/``episodes`` or the stored dimensions) and rewritten.
+    Returns the touched dates, one row per date.
     """
     use_utc(spark)
-    landed = landing.land_json_lines(drop_lines, ingest_ts=arrived_at)
-    append_table(_new_files_only(landed, spark, wh, "bronze_events"), wh, "bronze_events")
     append_table(
         _new_files_only(silver.quarantine(landed), spark, wh, "silver_events_rejected"),
         wh,
         "silver_events_rejected",
     )
-    fresh = stage(silver.valid_events(landed), wh, "drop_valid")
+    fresh = stage(silver.valid_events(landed), wh, "new_valid")
     current = read_table(spark, wh, "silver_events")
     touched = fresh.select("event_date")
     if changed is not None:
@@ -145,14 +146,33 @@ def upsert_events(
         by_episode = current.join(changed.episodes, "episode_id", "left_semi").select("event_date")
         touched = touched.unionByName(by_user).unionByName(by_episode)
     touched = stage(touched.distinct(), wh, "touched_dates")
+    # One row per calendar date: a proven small side.
     before = current.join(F.broadcast(touched), "event_date", "left_semi").select(*silver.DEDUPED_COLUMNS)
     merged_keys = silver.dedup_events(before.unionByName(fresh.select(*silver.DEDUPED_COLUMNS)))
-    users, episodes = dimensions(spark, wh)
-    rebuilt = silver.enrich(merged_keys, users, episodes, users_bound=None, episodes_bound=None)
+    if users is None or episodes is None:
+        users, episodes = dimensions(spark, wh)
+    rebuilt = silver.enrich(merged_keys, users, episodes)
     overwrite_partitions(stage(rebuilt, wh, "silver_dates"), wh, "silver_events")
     return touched
 
 
+def upsert_events(
+    spark: SparkSession,
+    wh: Warehouse,
+    drop_lines: DataFrame,
+    arrived_at: Column,
+    changed: DimensionChange | None = None,
+) -> DataFrame:
+    """Land a JSON event drop to bronze and merge it into silver by event key.
+
+    Returns the touched dates (see ``merge_landed_events``).
+    """
+    use_utc(spark)
+    landed = landing.land_json_lines(drop_lines, ingest_ts=arrived_at)
+    append_table(_new_files_only(landed, spark, wh, "bronze_events"), wh, "bronze_events")
+    return merge_landed_events(spark, wh, landed, changed)
+
+
 def refresh_gold(spark: SparkSession, wh: Warehouse, touched_dates: DataFrame) -> None:
     """Bring the marts in line with silver after an upsert.
 
@@ -160,6 +180,7 @@ def refresh_gold(spark: SparkSession, wh: Warehouse, touched_dates: DataFrame) -
     and country LTR have no date in their grain and are rebuilt from silver.
     """
     s = read_table(spark, wh, "silver_events")
+    # One row per calendar date: a proven small side.
     day_rows = s.join(F.broadcast(touched_dates), "event_date", "left_semi")
     overwrite_partitions(stage(gold.episode_daily(day_rows), wh, "gold_dates"), wh, "gold_episode_daily")
     replace_table(stage(gold.user_engagement(s), wh, "gold_users"), wh, "gold_user_engagement")

@@ -19,10 +19,11 @@ Semantics:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import (
+    is_valid_type,
     latest_first,
     nulls_last,
     parse_date,
@@ -30,6 +31,7 @@ from eventmart.functions import (
     parse_int,
     reject_reasons,
 )
+from eventmart.functions.rules import EVENT_TIME_SHAPE
 from eventmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, left_join_dimension, row_bound
 from eventmart.operators.survivors import keep_survivors
 
@@ -102,16 +104,38 @@ def quarantine(bronze_events: DataFrame) -> DataFrame:
     )
 
 
+def plausible_keys() -> Column:
+    """Cheap necessary condition for validity, on the raw key columns only.
+
+    Ids present, an exact event type, and a timestamp of the right shape; only
+    the calendar check (30 February and the like) is left to parsing.
+    """
+    return (
+        F.col("user_id").isNotNull()
+        & F.col("episode_id").isNotNull()
+        & is_valid_type("event_type")
+        & F.coalesce(F.col("timestamp").rlike(EVENT_TIME_SHAPE), F.lit(False))
+    )
+
+
 def valid_events(bronze_events: DataFrame) -> DataFrame:
     """Valid landed events, typed but not yet deduplicated."""
-    parsed = parse_events(bronze_events)
-    return parsed.where(F.size("reject_reasons") == 0).select(
+    typed = bronze_events.where(plausible_keys()).select(
+        "user_id",
+        "episode_id",
+        "event_type",
+        parse_event_time("timestamp").alias("event_ts"),
+        parse_int("duration").alias("duration"),
+        "_ingest_ts",
+        "_source_file",
+    )
+    return typed.where(F.col("event_ts").isNotNull()).select(
         "user_id",
         "episode_id",
         "event_type",
         "event_ts",
         F.to_date("event_ts").alias("event_date"),
-        parse_int("duration").alias("duration"),
+        "duration",
         "_ingest_ts",
         "_source_file",
     )
@@ -172,6 +196,58 @@ def conform_users(typed: DataFrame) -> DataFrame:
     )
 
 
+def first_arrivals(valid: DataFrame) -> DataFrame:
+    """One row per event key: the first to arrive (earliest landing, then
+    smallest duration, then smallest source file)."""
+    survivors = keep_survivors(
+        valid,
+        keys=EVENT_KEY,
+        order=[*nulls_last("_ingest_ts"), *nulls_last("duration"), *nulls_last("_source_file")],
+        carry=("duration", "_ingest_ts", "_source_file"),
+    )
+    return survivors.select(*EVENT_KEY, F.to_date("event_ts").alias("event_date"), "duration", "_ingest_ts", "_source_file")
+
+
+def dedup_landed(bronze_events: DataFrame) -> DataFrame:
+    """Valid, deduplicated events straight from landed rows.
+
+    Equal to ``dedup_events(valid_events(...))`` but cheaper: validity depends
+    only on the key columns, and for valid rows the exact timestamp text and
+    the parsed instant determine each other, so rows are grouped on the raw
+    key text and only the survivors are parsed, after the shuffle and in
+    parallel. The partial aggregate before the shuffle still folds each map
+    task's copies of a key into one row.
+    """
+    pre = bronze_events.where(plausible_keys()).select(
+        "user_id",
+        "episode_id",
+        "event_type",
+        "timestamp",
+        parse_int("duration").alias("duration"),
+        "_ingest_ts",
+        "_source_file",
+    )
+    survivors = keep_survivors(
+        pre,
+        keys=("user_id", "episode_id", "event_type", "timestamp"),
+        order=survivor_order(),
+        carry=("duration", "_ingest_ts", "_source_file"),
+    )
+    typed = survivors.withColumn("event_ts", parse_event_time("timestamp")).where(
+        F.col("event_ts").isNotNull()
+    )
+    return typed.select(
+        "user_id",
+        "episode_id",
+        "event_type",
+        "event_ts",
+        F.to_date("event_ts").alias("event_date"),
+        "duration",
+        "_ingest_ts",
+        "_source_file",
+    )
+
+
 def dim_users(bronze_users: DataFrame) -> DataFrame:
     """One typed row per user id, the latest landing winning.
 
@@ -281,7 +357,7 @@ def build_silver(
     The dimension feeds are counted first (cheap on Parquet) to prove whether
     their conformed rows may be broadcast.
     """
-    events = dedup_events(valid_events(bronze_events))
+    events = dedup_landed(bronze_events)
     return enrich(
         events,
         dim_users(bronze_users),

@@ -11,6 +11,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -253,6 +254,23 @@ class Bronze:
     episodes: DataFrame
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A Parquet row group is the smallest unit Spark can scan in parallel, so a
+    table stored as one large row group would run its whole map side (parsing,
+    validation, partial aggregation) in a single task. Such a scan is
+    hash-partitioned on all its columns, which needs no sort (unlike a
+    round-robin exchange) and keeps exact copies together for the partial
+    aggregates. A table stored as many files or row groups, as any large table
+    is, is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+
+
 def read_bronze(spark: SparkSession, folder: str) -> Bronze:
     """Read landed events, users and episodes stored as Parquet under ``folder``.
 
@@ -260,7 +278,7 @@ def read_bronze(spark: SparkSession, folder: str) -> Bronze:
     ``episodes.parquet``.
     """
     return Bronze(
-        events=spark.read.parquet(f"{folder}/listen_events.parquet"),
+        events=spread(spark.read.parquet(f"{folder}/listen_events.parquet")),
         users=spark.read.parquet(f"{folder}/users.parquet"),
         episodes=spark.read.parquet(f"{folder}/episodes.parquet"),
     )
