@@ -1,14 +1,14 @@
 -- uses: silver_events
 -- Sessions split by more than 30 minutes of inactivity, summarised by start date.
 WITH marked AS (
-    SELECT user_id, event_ts, episode_id,
+    SELECT user_id, event_ts, episode_id, event_type,
         CASE WHEN lag(event_ts) OVER w IS NULL
                OR epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS is_start
     FROM silver_events
-    WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)
+    WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, episode_id, event_type)
 ),
 numbered AS (
-    SELECT *, sum(is_start) OVER (PARTITION BY user_id ORDER BY event_ts
+    SELECT *, sum(is_start) OVER (PARTITION BY user_id ORDER BY event_ts, episode_id, event_type
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
     FROM marked
 ),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.plans import analytics, gold, incremental, quality, refresh, reports, silver
+from eventmart.plans import analytics, gold, incremental, models, quality, refresh, reports, silver
 from eventmart.session import new_run_dir, use_utc
 from eventmart.sources import landing
 from eventmart.sources.tables import (
@@ -414,3 +414,10 @@ def reprocess_event_dates(
     """Rebuild silver and the episode-day mart for a date range; return its silver rows."""
     wh = _fresh_warehouse(spark, folder)
     return incremental.reprocess_dates(spark, wh, from_date, to_date)
+
+
+def completion_propensity_model(spark: SparkSession, folder: str, cutoff: str = "2024-03-18") -> DataFrame:
+    """Train the completion model before ``cutoff``; return the scored later plays."""
+    s = silver_events(spark, folder)
+    result = models.completion_propensity(s, cutoff, model_dir=new_run_dir(spark, "propensity"))
+    return result.scored
