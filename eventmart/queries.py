@@ -314,7 +314,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landing_run(spark: SparkSession) -> Warehouse:
-    return Warehouse(new_run_dir(spark, "landing"))
+    return Warehouse.isolated(new_run_dir(spark, "landing"))
 
 
 def land_users_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +355,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fresh_warehouse(spark: SparkSession, folder: str, build_layers: bool = True) -> Warehouse:
-    wh = Warehouse(new_run_dir(spark, "incremental"))
+    wh = Warehouse.isolated(new_run_dir(spark, "incremental"))
     create_namespaces(spark, wh)
     incremental.initialize(spark, _bronze(spark, folder), wh, build_layers=build_layers)
     return wh

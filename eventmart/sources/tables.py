@@ -144,6 +144,13 @@ class Warehouse:
     silver: str = "silver"
     gold: str = "gold"
 
+    @classmethod
+    def isolated(cls, root: str) -> Warehouse:
+        """A warehouse at ``root`` whose namespaces belong to it alone, so that
+        several runs in one session never share a catalog entry."""
+        tag = uuid.uuid4().hex[:12]
+        return cls(root, bronze=f"bronze_{tag}", silver=f"silver_{tag}", gold=f"gold_{tag}")
+
     def namespace(self, layer: str) -> str:
         return getattr(self, layer)
 

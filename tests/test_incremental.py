@@ -51,7 +51,7 @@ def test_silver_upsert_and_gold_refresh_equal_rebuild_and_are_idempotent(spark,
     want_silver = silver.build_silver(events, users, episodes)
     want = counted(want_silver.collect())
 
-    wh = Warehouse(new_run_dir(spark, "upsert-test"))
+    wh = Warehouse.isolated(new_run_dir(spark, "upsert-test"))
     create_namespaces(spark, wh)
     incremental.initialize(spark, read_bronze(spark, folder), wh)
     raw = read_raw_lines(spark, folder)
@@ -81,7 +81,7 @@ def test_silver_upsert_and_gold_refresh_equal_rebuild_and_are_idempotent(spark,
 
 
 def test_reprocess_rebuilds_range_only(spark, folder):
-    wh = Warehouse(new_run_dir(spark, "reprocess-test"))
+    wh = Warehouse.isolated(new_run_dir(spark, "reprocess-test"))
     create_namespaces(spark, wh)
     incremental.initialize(spark, read_bronze(spark, folder), wh)
     outside = F.col("event_date") < F.lit("2024-03-01").cast("date")
