@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.functions import parse_event_time, reject_reasons
 from eventmart.plans import gold, refresh, silver
 from eventmart.session import use_utc
 from eventmart.sources import landing
@@ -230,3 +231,37 @@ def reprocess_dates(spark: SparkSession, wh: Warehouse, from_date: str, to_date:
     fresh_rejects = silver.quarantine(bronze_events).where(in_range)
     replace_table(stage(kept.unionByName(fresh_rejects), wh, "reprocess_quarantine"), wh, "silver_events_rejected")
     return read_table(spark, wh, "silver_events").where(F.col("event_date").between(lo, hi))
+
+
+def normalize_event_type(rows: DataFrame) -> DataFrame:
+    """Repair: event types with surrounding white space or upper case become
+    their trimmed, lower-cased form (``' PLAY'`` becomes ``'play'``)."""
+    return rows.withColumn(
+        "event_type", F.lower(F.regexp_replace("event_type", r"(?U)^\s+|\s+$", ""))
+    )
+
+
+def replay_quarantine(
+    spark: SparkSession, wh: Warehouse, repair=normalize_event_type
+) -> DataFrame:
+    """Repair quarantined events, merge those that now pass into silver, and
+    keep only the still-invalid ones in quarantine.
+
+    The merge uses the silver survivor rule, so a replayed event whose key is
+    already in silver never duplicates it. Returns the replayed rows that
+    passed, in the landed shape after repair.
+    """
+    use_utc(spark)
+    raw_cols = ["event_type", "user_id", "episode_id", "timestamp", "duration", "_ingest_ts", "_source_file"]
+    numbered = stage(
+        read_table(spark, wh, "silver_events_rejected").withColumn("_row", F.monotonically_increasing_id()),
+        wh,
+        "replay_input",
+    )
+    repaired = repair(numbered.select(*raw_cols, "_row"))
+    valid = F.size(reject_reasons(event_ts=parse_event_time("timestamp"))) == 0
+    passed = stage(repaired.where(valid), wh, "replay_passed")
+    merge_landed_events(spark, wh, passed.drop("_row"))
+    kept = numbered.join(passed.select("_row"), "_row", "left_anti").drop("_row")
+    replace_table(stage(kept, wh, "replay_quarantine"), wh, "silver_events_rejected")
+    return passed.drop("_row")

@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.plans import analytics, gold, incremental, models, quality, refresh, reports, silver
+from eventmart.plans import (
+    analytics,
+    churn,
+    forecast,
+    gold,
+    incremental,
+    models,
+    quality,
+    refresh,
+    reports,
+    segments,
+    silver,
+)
 from eventmart.session import new_run_dir, use_utc
 from eventmart.sources import landing
 from eventmart.sources.tables import (
@@ -421,3 +433,25 @@ def completion_propensity_model(spark: SparkSession, folder: str, cutoff: str =
     s = silver_events(spark, folder)
     result = models.completion_propensity(s, cutoff, model_dir=new_run_dir(spark, "propensity"))
     return result.scored
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair quarantined event types, merge the rows that now pass into silver;
+    return those rows."""
+    wh = _fresh_warehouse(spark, folder)
+    return incremental.replay_quarantine(spark, wh)
+
+
+def daily_plays_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Fourteen-day plays forecast per show with weekly seasonality."""
+    return forecast.daily_plays_forecast(silver_events(spark, folder))
+
+
+def listener_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Behavioural segments of listeners from their listening profiles."""
+    return segments.listener_segments(silver_events(spark, folder))
+
+
+def listener_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk that each listener active at the latest date stops for two weeks."""
+    return churn.listener_churn_risk(silver_events(spark, folder)).scored

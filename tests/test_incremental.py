@@ -93,3 +93,22 @@ def test_reprocess_rebuilds_range_only(spark, folder):
     )
     assert counted(got.collect()) == counted(want.collect())
     assert counted(read_table(spark, wh, "silver_events").where(outside).collect()) == outside_before
+
+
+def test_quarantine_replay_equals_rebuild_over_repaired_feed(spark, folder):
+    wh = Warehouse.isolated(new_run_dir(spark, "replay-test"))
+    create_namespaces(spark, wh)
+    b = read_bronze(spark, folder)
+    incremental.initialize(spark, b, wh)
+    passed = incremental.replay_quarantine(spark, wh)
+    repaired = incremental.normalize_event_type(b.events)
+    want = counted(silver.build_silver(repaired, b.users, b.episodes).collect())
+    assert counted(read_table(spark, wh, "silver_events").collect()) == want
+    cols = ["user_id", "episode_id", "timestamp", "duration", "_source_file", "_ingest_ts"]
+    assert counted(read_table(spark, wh, "silver_events_rejected").select(*cols).collect()) == counted(
+        silver.quarantine(repaired).select(*cols).collect()
+    )
+    assert passed.count() > 0
+    again = incremental.replay_quarantine(spark, wh)
+    assert again.count() == 0
+    assert counted(read_table(spark, wh, "silver_events").collect()) == want
