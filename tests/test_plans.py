@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from eventmart import queries
-from eventmart.plans import refresh, reports
+from eventmart.plans import refresh, reports, silver
 from eventmart.session import new_run_dir
-from eventmart.sources.tables import Warehouse, read_bronze, read_table
+from eventmart.sources.tables import Warehouse, read_bronze, read_table, spread
 
 
 def plan_of(df) -> str:
@@ -51,3 +51,25 @@ def test_trailing_window_prunes_stored_partitions(spark, sf0001):
     plan = plan_of(top)
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
     assert "subquery" in plan.lower()
+
+
+def test_dimensions_broadcast_only_under_the_bound(spark, sf0001):
+    b = read_bronze(spark, sf0001)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        small = plan_of(silver.build_silver(b.events, b.users, b.episodes))
+        large = plan_of(silver.build_silver(b.events, b.users, b.episodes, max_broadcast_rows=0))
+    finally:
+        spark.conf.set(key, previous)
+    assert small.count("BroadcastHashJoin") == 2
+    assert "BroadcastHashJoin" not in large and large.count("SortMergeJoin") == 2
+
+
+def test_spread_only_fires_for_under_split_scans(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, 1, 1).toDF("id")
+    many = spark.range(0, 1000, 1, cores * 2).toDF("id")
+    assert spread(one).rdd.getNumPartitions() == cores
+    assert spread(many) is many
