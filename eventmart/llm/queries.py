@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import packing, quality, sentencepieces, sharding, simhash, token_files, url_filters
+from eventmart.llm import packing, quality, sentencepieces, sharding, simhash, token_files, toxicity, url_filters
 from eventmart.session import new_run_dir
 
 #: Host, path and action of the rules for web pages.
@@ -19,6 +19,9 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+#: Documents with this score or a higher one are taken as toxic.
+TOXIC_SCORE = 0.7
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -87,6 +90,26 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_quality(docs).drop("text")
 
 
+def toxic_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts and labels to learn from: all labelled documents but the held-out third."""
+    return docs.join(labels.where(~held_out()), "doc_id").select(F.col("doc_id").alias("key"), "text", "toxic")
+
+
+def held_out() -> Column:
+    """A third of the documents, chosen by a checksum of their id, to measure scores on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; from a score of 0.7 on it is taken as toxic."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    return toxicity.score_toxicity(docs, toxic_examples(docs, labels)).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence",
+    )
+
+
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page by its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
