@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import packing, quality, sentencepieces, sharding, simhash, token_files, toxicity, url_filters
+from eventmart.llm import (
+    near_duplicates,
+    packing,
+    quality,
+    sentencepieces,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    url_filters,
+)
 from eventmart.session import new_run_dir
 
 #: Host, path and action of the rules for web pages.
@@ -115,3 +125,9 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return url_filters.judge_urls(pages, rules).drop("url")
+
+
+def link_near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with a similarity of 0.9 or more in three-word shingles."""
+    docs = _table(spark, folder, "documents")
+    return near_duplicates.near_duplicate_groups(docs, words=3, percent=90)
