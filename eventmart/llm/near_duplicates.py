@@ -31,7 +31,7 @@ GROUP_ELEMENTS = 2_000_000
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``n`` (size of the shingle set) and ``set_id`` (NULL for the empty set) by ``doc``."""
+    """``n`` (size of the shingle set) and ``set_id`` (NULL for the empty set) of each row."""
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(words)
@@ -39,11 +39,11 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
             found = [*map(sets, batch.column(1).to_pylist())]
             ids = [set_id(s) if len(s) else None for s in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([*map(len, found)], pa.int64()), pa.array(ids, pa.int64())],
-                ["doc", "n", "set_id"],
+                [batch.column(0), batch.column(2), pa.array([*map(len, found)], pa.int64()), pa.array(ids, pa.int64())],
+                ["doc", "text_hash", "n", "set_id"],
             )
 
-    return docs.mapInArrow(sizes, "doc long, n long, set_id long")
+    return docs.mapInArrow(sizes, "doc long, text_hash long, n long, set_id long")
 
 
 def _signature_rows(docs: DataFrame, words: int, similarity: Similarity) -> DataFrame:
@@ -158,7 +158,7 @@ def _other_links(compared: DataFrame, similarity: Similarity) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id`` of each document.
+    """``key``, ``n_shingles``, ``component_id`` and ``text_hash`` of each document.
 
     Two documents link when the Jaccard similarity of their sets of ``words``-word
     shingles is at least ``percent`` / 100; ``component_id`` is the smallest key that
@@ -176,7 +176,8 @@ def near_duplicate_groups(
     spark, similarity = docs.sparkSession, Similarity(percent)
     run = new_run_dir(spark, "near-duplicates")
     docs = docs.select(order_key(key).alias("doc"), F.col(text).alias("text"))
-    members = stored(shingle_sets(docs, words), f"{run}/members")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    members = stored(shingle_sets(hashed, words), f"{run}/members")
     firsts = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc").alias("doc"))
 
     edges = stored(_star_edges(_signature_rows(docs, words, similarity), run), f"{run}/edges")
@@ -197,5 +198,28 @@ def near_duplicate_groups(
     least = F.lit(-(2**63))
     return members.join(groups, "set_id", "left").select(
         F.nullif("doc", least).alias(key), F.col("n").alias("n_shingles"),
-        F.nullif(F.coalesce("component", "doc"), least).alias("component_id"),
+        F.nullif(F.coalesce("component", "doc"), least).alias("component_id"), "text_hash",
+    )
+
+
+def keep_one_of_each_group(
+    docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The documents without near duplicates: of each group the one with the smallest key.
+
+    Documents without words are all kept, whatever their number. Of rows that repeat key
+    and text one stays; of other texts under one key the one with the least hash.
+    """
+    groups = near_duplicate_groups(docs, words, percent, key, text)
+    chosen = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(
+        order_key(key).alias("kept_key"), F.col("text_hash").alias("kept_hash"), (F.col("n_shingles") == 0).alias("bare")
+    ).groupBy("kept_key", F.when(F.col("bare"), F.col("kept_hash")).alias("own")).agg(
+        F.min("kept_hash").alias("kept_hash"), (F.count("*") > 1).alias("again"), F.first("bare").alias("bare")
+    ).drop("own")
+    found = docs.join(
+        chosen, (order_key(key) == F.col("kept_key")) & (F.xxhash64(F.col(text)) == F.col("kept_hash"))
+    )
+    again = F.col("again") & ~F.col("bare")
+    return found.where(~again).select(docs.columns).union(
+        found.where(again).dropDuplicates(["kept_key", "kept_hash"]).select(docs.columns)
     )

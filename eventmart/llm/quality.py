@@ -139,3 +139,12 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     return measured.withColumn("base_failed", failed).withColumn(
         "rejected_by", F.when(~F.col("base_failed"), first_rejection(rules, order))
     ).withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+
+
+def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with their own columns."""
+    # A plain filter would be moved below the measures and repeat them in its condition.
+    passed = F.explode(F.when(F.col("kept"), F.array(F.lit(True)))).alias("passed")
+    names = [F.col(f"judged.`{c}`") for c in docs.columns]
+    whole = docs.select("*", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("judged"))
+    return judge_quality(whole, text).select("judged", passed).select(*names)

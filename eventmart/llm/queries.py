@@ -37,7 +37,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -45,7 +45,7 @@ def _tokenizer(name: str) -> str:
 def write_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files in the shared folder and read them back."""
     target = new_run_dir(spark, "tokens")
-    token_files.write_tokens(_table(spark, folder, "documents"), target, _tokenizer("word_bpe_49k.json"), end_id=1)
+    token_files.write_tokens(_table(spark, folder, "documents"), target, tokenizer_file("word_bpe_49k.json"), end_id=1)
     return token_files.read_tokens(spark, target).select(
         "doc_id", "start",
         F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
@@ -55,7 +55,7 @@ def write_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of at most 4096 ids."""
     pieces = packing.pack_documents(
-        _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), capacity=4096, end_id=2
+        _table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), capacity=4096, end_id=2
     )
     return pieces.select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"),
@@ -65,7 +65,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of all documents, decoded again, as digests."""
-    model = _tokenizer("piece_bpe_32k.model")
+    model = tokenizer_file("piece_bpe_32k.model")
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     pieces = sentencepieces.encode_pieces(docs, model).drop("text")
     return sentencepieces.decode_pieces(pieces, model).select(
@@ -130,4 +130,4 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with a similarity of 0.9 or more in three-word shingles."""
     docs = _table(spark, folder, "documents")
-    return near_duplicates.near_duplicate_groups(docs, words=3, percent=90)
+    return near_duplicates.near_duplicate_groups(docs, words=3, percent=90).drop("text_hash")

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventmart.llm.chunks import ChunkTable, slices
 
@@ -222,8 +223,8 @@ def index_examples(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
     return index.build()
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``score`` (0 to 1) and the ``evidence`` for each document.
+def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``score`` (0 to 1) and its ``evidence`` to each document.
 
     ``labelled`` has ``key``, ``text`` and ``toxic`` (0 or 1) of the examples. A text is
     a vector of terms that tell toxic examples from others, weighted by TF-IDF over all
@@ -231,7 +232,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
     ``evidence`` has up to five of them as arrays ``keys`` and ``cosines``.
 
     NULL and empty texts score as examples without any such term; equal texts score the
-    same; without labels every score is 0.5. An empty table gives no rows.
+    same; without labels every score is 0.5. An empty table gives no rows. Other columns
+    stay; those named like the added ones are replaced.
     """
     index = docs.sparkSession.sparkContext.broadcast(index_examples(docs, labelled, text))
 
@@ -239,13 +241,15 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
         examples = index.value
         vector = _vectorizer(examples.terms)
         for batch in slices(batches):
-            rows = [examples.score(vector(body)) for body in batch.column(1).to_pylist()]
-            scores, keys, cosines = zip(*rows)
+            scores, keys, cosines = zip(*(examples.score(vector(body)) for body in batch.column(at).to_pylist()))
             evidence = pa.StructArray.from_arrays(
                 [pa.array(keys, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float64()))], ["keys", "cosines"]
             )
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), evidence], [key, "score", "evidence"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(scores), evidence], [*batch.schema.names, "score", "evidence"]
+            )
 
-    return docs.select(docs[key].cast("long").alias(key), docs[text]).mapInArrow(
-        score, f"`{key}` long, score double, evidence struct<keys: array<bigint>, cosines: array<double>>"
-    )
+    docs = docs.drop("score", "evidence")
+    at = docs.columns.index(text)
+    added = T.StructType.fromDDL("score double, evidence struct<keys: array<bigint>, cosines: array<double>>")
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, *added.fields]))
