@@ -15,6 +15,11 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+# Python workers import the library from here.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")]
+)
+
 # Python-side timestamps (collect, createDataFrame) use the process zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
