@@ -18,7 +18,8 @@ equals what a full rebuild over all landed rows would give:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,52 +64,53 @@ def initialize(spark: SparkSession, bronze: Bronze, wh: Warehouse, build_layers:
     refresh.full_refresh(spark, stored, wh)
 
 
-def _new_files_only(rows: DataFrame, spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
-    """Rows whose source file the table does not hold yet."""
-    seen = read_table(spark, wh, table).select("_source_file").distinct()
-    return rows.join(seen, "_source_file", "left_anti")
-
-
-def _changed_ids(old: DataFrame, new: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
-    """Ids whose conformed attributes differ between two dimension versions
-    (new ids included)."""
-    cond = [new[key] == old[key]] + [new[a].eqNullSafe(old[a]) for a in attrs]
-    return new.join(old, cond, "left_anti").select(key)
+def _new_rows(rows: DataFrame, spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
+    """Rows that the table doesn't hold yet, copy by copy.
 
+    A retried append finds its rows stored and adds none; a file that arrives in
+    several batches keeps the rows of each.
+    """
+    files = rows.select(F.col("_source_file").alias("_file")).distinct()
+    stored = read_table(spark, wh, table)
+    stored = stored.join(files, stored["_source_file"].eqNullSafe(files["_file"]), "left_semi")
+    return rows.exceptAll(stored.select(rows.columns))
 
-@dataclass(frozen=True)
-class DimensionChange:
-    """Ids whose dimension row changed in an upsert."""
 
-    users: DataFrame
-    episodes: DataFrame
+def _stale_dates(current: DataFrame, users: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Dates of silver rows whose attributes differ from the dimensions.
 
+    The comparison looks at what is stored, so it also finds the rows that an
+    interrupted upsert left behind.
+    """
+    u = users.select("user_id", F.struct(*USER_ATTRS).alias("_user"))
+    e = episodes.select("episode_id", F.struct(*EPISODE_ATTRS).alias("_episode"))
+    same = [F.col(a).eqNullSafe(F.col(f"_user.{a}")) for a in USER_ATTRS]
+    same += [F.col(a).eqNullSafe(F.col(f"_episode.{a}")) for a in EPISODE_ATTRS]
+    joined = current.select("event_date", "user_id", "episode_id", *USER_ATTRS, *EPISODE_ATTRS)
+    joined = joined.join(u, "user_id", "left").join(e, "episode_id", "left")
+    return joined.where(~reduce(and_, same)).select("event_date").distinct()
 
-def upsert_users(spark: SparkSession, wh: Warehouse, drop_lines: DataFrame, arrived_at: Column) -> DataFrame:
-    """Land a user CSV drop to bronze, merge it into the users dimension.
 
-    Returns the ids whose conformed row changed (new ids included).
-    """
+def upsert_users(spark: SparkSession, wh: Warehouse, drop_lines: DataFrame, arrived_at: Column) -> None:
+    """Land a user CSV drop to bronze, merge it into the users dimension."""
     landed = landing.land_csv_lines(drop_lines, landing.USER_COLUMNS, ingest_ts=arrived_at)
-    append_table(_new_files_only(landed, spark, wh, "bronze_users"), wh, "bronze_users")
+    append_table(_new_rows(landed, spark, wh, "bronze_users"), wh, "bronze_users")
     old = stage(read_table(spark, wh, "dim_users"), wh, "dim_users_before")
     merged = silver.conform_users(old.unionByName(silver.typed_users(landed)))
     new = stage(merged, wh, "dim_users")
     replace_table(new, wh, "dim_users")
-    return _changed_ids(old, new, "user_id", USER_ATTRS)
 
 
 def upsert_episodes(
     spark: SparkSession, wh: Warehouse, drop_lines: DataFrame, arrived_at: Column
-) -> DataFrame:
+) -> None:
     """Land an episode CSV drop to bronze, merge it into the episodes dimension."""
     landed = landing.land_csv_lines(drop_lines, landing.EPISODE_COLUMNS, ingest_ts=arrived_at)
-    append_table(_new_files_only(landed, spark, wh, "bronze_episodes"), wh, "bronze_episodes")
+    append_table(_new_rows(landed, spark, wh, "bronze_episodes"), wh, "bronze_episodes")
     old = stage(read_table(spark, wh, "dim_episodes"), wh, "dim_episodes_before")
     merged = silver.conform_episodes(old.unionByName(silver.typed_episodes(landed)))
     new = stage(merged, wh, "dim_episodes")
     replace_table(new, wh, "dim_episodes")
-    return _changed_ids(old, new, "episode_id", EPISODE_ATTRS)
 
 
 def dimensions(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -120,38 +122,36 @@ def merge_landed_events(
     spark: SparkSession,
     wh: Warehouse,
     landed: DataFrame,
-    changed: DimensionChange | None = None,
+    refresh_attributes: bool = False,
     users: DataFrame | None = None,
     episodes: DataFrame | None = None,
 ) -> DataFrame:
     """Merge landed event rows (bronze shape) into quarantine and silver.
 
-    Invalid rows are appended to the quarantine unless their source file is
-    there already. The dates touched are those of the valid rows plus the dates
-    of silver rows whose user or episode changed in ``changed``; only those
+    Invalid rows are appended to the quarantine unless they are there already.
+    The dates touched are those of the valid rows and, with
+    ``refresh_attributes``, of silver rows that no longer match the dimensions; only those
     partitions are recomputed (survivors of stored rows and new rows, enriched
     from ``users``/``episodes`` or the stored dimensions) and rewritten.
     Returns the touched dates, one row per date.
     """
     use_utc(spark)
     append_table(
-        _new_files_only(silver.quarantine(landed), spark, wh, "silver_events_rejected"),
+        _new_rows(silver.quarantine(landed), spark, wh, "silver_events_rejected"),
         wh,
         "silver_events_rejected",
     )
     fresh = stage(silver.valid_events(landed), wh, "new_valid")
     current = read_table(spark, wh, "silver_events")
     touched = fresh.select("event_date")
-    if changed is not None:
-        by_user = current.join(changed.users, "user_id", "left_semi").select("event_date")
-        by_episode = current.join(changed.episodes, "episode_id", "left_semi").select("event_date")
-        touched = touched.unionByName(by_user).unionByName(by_episode)
+    if users is None or episodes is None:
+        users, episodes = dimensions(spark, wh)
+    if refresh_attributes:
+        touched = touched.unionByName(_stale_dates(current, users, episodes))
     touched = stage(touched.distinct(), wh, "touched_dates")
     # One row per calendar date: a proven small side.
     before = current.join(F.broadcast(touched), "event_date", "left_semi").select(*silver.DEDUPED_COLUMNS)
     merged_keys = silver.dedup_events(before.unionByName(fresh.select(*silver.DEDUPED_COLUMNS)))
-    if users is None or episodes is None:
-        users, episodes = dimensions(spark, wh)
     rebuilt = silver.enrich(merged_keys, users, episodes)
     overwrite_partitions(stage(rebuilt, wh, "silver_dates"), wh, "silver_events")
     return touched
@@ -162,7 +162,6 @@ def upsert_events(
     wh: Warehouse,
     drop_lines: DataFrame,
     arrived_at: Column,
-    changed: DimensionChange | None = None,
 ) -> DataFrame:
     """Land a JSON event drop to bronze and merge it into silver by event key.
 
@@ -170,8 +169,8 @@ def upsert_events(
     """
     use_utc(spark)
     landed = landing.land_json_lines(drop_lines, ingest_ts=arrived_at)
-    append_table(_new_files_only(landed, spark, wh, "bronze_events"), wh, "bronze_events")
-    return merge_landed_events(spark, wh, landed, changed)
+    append_table(_new_rows(landed, spark, wh, "bronze_events"), wh, "bronze_events")
+    return merge_landed_events(spark, wh, landed, refresh_attributes=True)
 
 
 def refresh_gold(spark: SparkSession, wh: Warehouse, touched_dates: DataFrame) -> None:

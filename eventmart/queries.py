@@ -48,6 +48,43 @@ def silver_events(spark: SparkSession, folder: str) -> DataFrame:
     return silver.build_silver(b.events, b.users, b.episodes)
 
 
+def _write(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write declared tables, replacing their rows; return the first as stored."""
+    wh = Warehouse.isolated(new_run_dir(spark, "build"))
+    create_namespaces(spark, wh)
+    for name, rows in tables.items():
+        replace_table(rows, wh, name)
+    first, rows = next(iter(tables.items()))
+    return read_table(spark, wh, first).select(rows.columns)
+
+
+def build_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver by event date and, in the same run, its quarantine; return silver."""
+    return _write(spark, {
+        "silver_events": silver_events(spark, folder), "silver_events_rejected": events_quarantine(spark, folder),
+    })
+
+
+def build_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantine table and return it."""
+    return _write(spark, {"silver_events_rejected": events_quarantine(spark, folder)})
+
+
+def build_episode_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the episode-day mart by date and return it."""
+    return _write(spark, {"gold_episode_daily": gold_episode_daily(spark, folder)})
+
+
+def build_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the user engagement mart and return it."""
+    return _write(spark, {"gold_user_engagement": gold_user_engagement(spark, folder)})
+
+
+def build_country_ltr(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the country listen-through mart and return it."""
+    return _write(spark, {"gold_country_ltr": gold_country_ltr(spark, folder)})
+
+
 def events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every invalid landed event with the rules it broke."""
     b = _bronze(spark, folder)
@@ -399,11 +436,9 @@ def _apply_all_drops(spark: SparkSession, folder: str) -> tuple[Warehouse, DataF
     wh = _fresh_warehouse(spark, folder)
     raw = _drops(spark, folder)
     arrived = F.col("arrived_at")
-    changed = incremental.DimensionChange(
-        users=incremental.upsert_users(spark, wh, landing.csv_lines_of(raw, "users"), arrived),
-        episodes=incremental.upsert_episodes(spark, wh, landing.csv_lines_of(raw, "episodes"), arrived),
-    )
-    touched = incremental.upsert_events(spark, wh, landing.json_lines_of(raw), arrived, changed)
+    incremental.upsert_users(spark, wh, landing.csv_lines_of(raw, "users"), arrived)
+    incremental.upsert_episodes(spark, wh, landing.csv_lines_of(raw, "episodes"), arrived)
+    touched = incremental.upsert_events(spark, wh, landing.json_lines_of(raw), arrived)
     return wh, touched
 
 

@@ -58,11 +58,9 @@ def test_silver_upsert_and_gold_refresh_equal_rebuild_and_are_idempotent(spark,
     at = F.col("arrived_at")
     untouched_before = None
     for attempt in range(2):
-        changed = incremental.DimensionChange(
-            users=incremental.upsert_users(spark, wh, landing.csv_lines_of(raw, "users"), at),
-            episodes=incremental.upsert_episodes(spark, wh, landing.csv_lines_of(raw, "episodes"), at),
-        )
-        touched = incremental.upsert_events(spark, wh, landing.json_lines_of(raw), at, changed)
+        incremental.upsert_users(spark, wh, landing.csv_lines_of(raw, "users"), at)
+        incremental.upsert_episodes(spark, wh, landing.csv_lines_of(raw, "episodes"), at)
+        touched = incremental.upsert_events(spark, wh, landing.json_lines_of(raw), at)
         incremental.refresh_gold(spark, wh, touched)
         assert counted(read_table(spark, wh, "silver_events").collect()) == want
         assert counted(read_table(spark, wh, "gold_episode_daily").collect()) == counted(
