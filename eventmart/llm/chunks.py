@@ -21,6 +21,9 @@ ROWS = 500
 
 ID_TYPE = np.dtype("<u4")
 
+#: Marks after a word that the tokenizer splits from it.
+MARKS = ".,;:!?#*$%&"
+
 
 class ChunkTable(dict):
     """Chunk of text -> its ids as little-endian unsigned 32-bit integers."""
@@ -60,10 +63,11 @@ def word_encoder(path: str) -> Callable[[str | None], bytes]:
     words, others = ChunkTable(plain), ChunkTable(encode)
 
     def split(chunk: str) -> bytes:
-        word = chunk.rstrip(".,")
-        if word.isascii() and word.isalpha():
-            return words[word.lower()] + (others[chunk[len(word):]] if len(word) < len(chunk) else b"")
-        return encode(chunk)
+        word = chunk.rstrip(MARKS)
+        if not word.isalpha() or max(word) > "\u017f":  # accented letters up to there are single characters
+            return encode(chunk)
+        ids = words[word.lower()] if word.isascii() else others[word]
+        return ids + others[chunk[len(word):]] if len(word) < len(chunk) else ids
 
     table = ChunkTable(split)
     return lambda text: b"".join(map(table.__getitem__, (text or "").replace("\n", " ").split(" ")))

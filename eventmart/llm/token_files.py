@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm.chunks import ID_TYPE, slices, word_encoder
+from eventmart.session import new_run_dir
 
 #: Longest code word: the decoding table has 2 ** MAX_BITS entries.
 MAX_BITS = 18
@@ -25,6 +26,7 @@ STRIDE = 256
 #: A block ends with the document that reaches so many ids.
 BLOCK_IDS = 1 << 18
 
+ID_BLOCKS = "part int, block int, doc_ids array<long>, counts array<long>, ids binary"
 BLOCKS = (
     "part int, block int, doc_ids array<long>, counts array<long>, n_ids long, "
     "checkpoints array<long>, bits binary"
@@ -116,21 +118,49 @@ def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(docs[key].cast("long").alias("doc_id"), docs[text].alias("text"))
 
 
-def count_ids(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text") -> DataFrame:
-    """``id`` and ``n`` for each token id of all texts with their end ids."""
+def tokenize_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Blocks of whole documents in ascending order of ``doc_id``, with their ids as 32-bit integers."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end, part = word_encoder(tokenizer), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
+        block, keys, bodies, size = 0, [], [], 0
+
+        def row() -> pa.RecordBatch:
+            counts = pa.array([[len(b) // 4 for b in bodies]], pa.list_(pa.int64()))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([keys], pa.list_(pa.int64())),
+                 counts, pa.array([b"".join(bodies)])],
+                ["part", "block", "doc_ids", "counts", "ids"],
+            )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, counts = word_encoder(tokenizer), np.zeros(end_id + 1, np.int64)
         for batch in slices(batches):
-            ids = np.frombuffer(b"".join(map(encode, batch.column(0).to_pylist())), ID_TYPE)
-            found = np.bincount(ids, minlength=len(counts))
+            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                keys.append(doc)
+                bodies.append(encode(body) + end)
+                size += len(bodies[-1]) // 4
+                if size >= BLOCK_IDS:
+                    yield row()
+                    block, keys, bodies, size = block + 1, [], [], 0
+        if keys:
+            yield row()
+
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id").mapInArrow(tokenize, ID_BLOCKS)
+
+
+def count_ids(blocks: DataFrame) -> DataFrame:
+    """``id`` and ``n`` for each token id in the blocks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in slices(batches, 1):
+            found = np.bincount(np.frombuffer(batch.column(0)[0].as_buffer(), ID_TYPE), minlength=len(counts))
             found[: len(counts)] += counts
-            found[end_id] += batch.num_rows
             counts = found
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["id", "n"])
 
-    return docs.select(text).mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return blocks.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def _code(spark: SparkSession, folder: str) -> CanonicalCode:
@@ -150,8 +180,11 @@ def write_tokens(
     open; ``folder`` must not exist yet.
     """
     spark = docs.sparkSession
-    docs = _texts(docs, key, text)
-    counts = count_ids(docs, tokenizer, end_id).toPandas()
+    # Texts are tokenized once: their ids wait in the shared folder until all are counted.
+    staged = new_run_dir(spark, "token-ids")
+    tokenize_blocks(_texts(docs, key, text), tokenizer, end_id).write.option("compression", "zstd").parquet(staged)
+    blocks = spark.read.schema(ID_BLOCKS).parquet(staged)
+    counts = count_ids(blocks).toPandas()  # bounded by the vocabulary
     lengths = code_lengths(counts["n"].to_numpy(np.int64))
     spark.createDataFrame(
         [*zip(counts["id"].tolist(), lengths.tolist())], "id int, length int"
@@ -159,35 +192,15 @@ def write_tokens(
     code = spark.sparkContext.broadcast(_code(spark, folder))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end, part = word_encoder(tokenizer), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
-        schema = pa.schema([
-            ("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-            ("counts", pa.list_(pa.int64())), ("n_ids", pa.int64()),
-            ("checkpoints", pa.list_(pa.int64())), ("bits", pa.binary()),
-        ])
-        block, keys, bodies, size = 0, [], [], 0
-
-        def row() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(bodies), ID_TYPE)
+        for batch in slices(batches, 1):
+            ids = np.frombuffer(batch.column(4)[0].as_buffer(), ID_TYPE)
             bits, checkpoints = code.value.encode(ids)
-            values = [part, block, keys, [len(b) // 4 for b in bodies], len(ids), checkpoints, bits]
-            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
-
-        for batch in slices(batches):
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                keys.append(doc)
-                bodies.append(tokens(body) + end)
-                size += len(bodies[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield row()
-                    block, keys, bodies, size = block + 1, [], [], 0
-        if keys:
-            yield row()
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array([len(ids)]), pa.array([checkpoints], pa.list_(pa.int64())), pa.array([bits])],
+                ["part", "block", "doc_ids", "counts", "n_ids", "checkpoints", "bits"],
+            )
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        encode, BLOCKS
-    ).write.parquet(f"{folder}/blocks")
+    blocks.mapInArrow(encode, BLOCKS).write.parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
