@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,23 +89,30 @@ def quality_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(rows: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def order_rules(
+    rows: DataFrame, rules: Mapping[str, Column], measure: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sample_rows: int = SAMPLE_ROWS,
+) -> list[str]:
     """Names of the rules, most rejections per second first, from a sample of the rows.
 
+    ``measure`` adds the columns that the rules need, to the sample alone; about
+    ``sample_rows`` rows are drawn from the whole table.
+
     The order affects the speed of a cascade, never which rows it keeps. Without rows
     the rules keep their given order.
     """
-    sample = rows.sample(0.1, seed=1).limit(sample_rows).persist()
+    total = rows.count()
+    if not total:
+        return list(rules)
+    sample = measure(rows.sample(min(1.0, sample_rows / total), seed=1)).persist()
     try:
-        total = sample.count()
+        sample.count()
 
         def rejected(rule: Column) -> tuple[int, float]:
             began = time.perf_counter()
             n = sample.agg(F.count_if(F.coalesce(rule, F.lit(False)))).first()[0]
             return n, time.perf_counter() - began
 
-        if not total:
-            return list(rules)
         idle = min(rejected(F.lit(False))[1] for _ in range(2))
         worth = {}
         for name, rule in rules.items():
@@ -132,9 +139,9 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     Other rows go through the cascade of ``quality_rules``. NULL and empty texts fail
     the base rule; an empty table gives no rows; repeated rows are judged alike.
     """
-    measured = measure_quality(docs.drop("base_failed", "rejected_by", "kept"), text)
-    rules = quality_rules()
-    order = order_rules(measured, rules)
+    docs, rules = docs.drop("base_failed", "rejected_by", "kept"), quality_rules()
+    measured = measure_quality(docs, text)
+    order = order_rules(docs, rules, lambda sample: measure_quality(sample, text))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn(
         "rejected_by", F.when(~F.col("base_failed"), first_rejection(rules, order))
