@@ -47,37 +47,43 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _signature_rows(docs: DataFrame, words: int, similarity: Similarity) -> DataFrame:
-    """``bucket`` and ``id`` for each signature; copies within a task come once."""
+    """``bucket``, ``id`` and ``least`` for each signature; copies within a task come once."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, seen = ShingleSets(words), set()
         for batch in slices(batches, 100):
-            buckets, ids = [], []
+            buckets, ids, least = [], [], []
             for text in batch.column(1).to_pylist():
                 elements = sets(text)
                 if not len(elements) or (i := set_id(elements)) in seen:
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(i)
-                buckets.append(signatures(elements, similarity).astype(np.int64))
+                found, needed = signatures(elements, similarity)
+                buckets.append(found.astype(np.int64))
+                least.append(needed)
                 ids.append(np.full(len(buckets[-1]), i, np.int64))
             if ids:
-                both = [pa.array(np.concatenate(x)) for x in (buckets, ids)]
-                yield pa.RecordBatch.from_arrays(both, ["bucket", "id"])
+                columns = [pa.array(np.concatenate(x)) for x in (buckets, ids, least)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "id", "least"])
 
-    return docs.mapInArrow(rows, "bucket long, id long")
+    return docs.mapInArrow(rows, "bucket long, id long, least int")
 
 
 def _star_edges(rows: DataFrame, run: str) -> DataFrame:
     """``center`` and ``id`` for each set that shares a bucket with others.
 
     The center of a bucket is its member that meets most other sets, so in a group of
-    edited copies it is near the original.
+    edited copies it is near the original. Sets that share fewer signatures with all others
+    together than a link needs are left out first.
     """
     useful = rows.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")
     ).where("low != high")
-    shared = stored(rows.join(useful.select("bucket", "n"), "bucket"), f"{run}/shared")
+    met = stored(rows.join(useful.select("bucket", "n"), "bucket"), f"{run}/met")
+    # Bands of a set with equal needs are counted together, which can only keep more.
+    able = met.groupBy("id", "least").agg(F.count("*").alias("found")).where("found >= least")
+    shared = stored(met.join(able, ["id", "least"], "left_semi").select("bucket", "id", "n"), f"{run}/shared")
     met = shared.groupBy("id").agg(F.avg("n").alias("met"))
     centers = shared.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("best"))
     return shared.join(centers.select("bucket", F.col("best.id").alias("center")), "bucket").where(

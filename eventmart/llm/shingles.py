@@ -65,6 +65,14 @@ class Similarity:
         """Most elements in just one of two linked sets that have ``sizes`` elements together."""
         return sizes * (100 - self.percent) // (100 + self.percent)
 
+    def least_shared(self, size: int, high: int, parts: int) -> int:
+        """Fewest signatures that a set of ``size`` shares with any set it links with, in a band up to ``high``.
+
+        A partition without differences shares all its signatures and one with a single
+        differing cell shares one, so at least 2 * ``parts`` - differences are shared.
+        """
+        return max(1, 2 * parts - self.most_apart(size + min(high, 100 * size // self.percent)))
+
     def bands(self, size: int) -> list[tuple[int, int]]:
         """First and last size of the bands in which a set can meet an equal or larger one."""
         low, found = 1, []
@@ -76,20 +84,21 @@ class Similarity:
         return found
 
 
-def signatures(elements: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """PartEnum signatures of a set: two linked sets share at least one.
+def signatures(elements: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """PartEnum signatures of a set, each with the least number that linked sets share in its band.
 
     In a band, linked sets differ in at most k elements. The domain is cut into
     (k + 1) / 2 partitions, so some partition holds at most one difference, and each
     partition into ``CELLS`` cells, so all but one of its cells agree. A signature
     hashes the elements in all cells of a partition but one, for each cell left out.
     """
-    out = []
+    out, least = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
     mixed = mix(elements)
     for low, high in similarity.bands(len(elements)):
         k = similarity.most_apart(2 * high)
         if k == 0:
             out.append(mix(mixed.sum(dtype=np.uint64, keepdims=True) * FACTOR + np.uint64(low)))
+            least.append(np.ones(1, np.int32))
             continue
         parts = (k + 2) // 2
         cell = (elements >> np.uint64(32)) * np.uint64(parts * CELLS) >> np.uint64(32)
@@ -100,7 +109,8 @@ def signatures(elements: np.ndarray, similarity: Similarity) -> np.ndarray:
         rest = sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums
         place = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS) + np.uint64(low << 32)
         out.append(mix(rest * FACTOR + mix(place * STEP + FACTOR)).ravel())
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        least.append(np.full(parts * CELLS, similarity.least_shared(len(elements), high, parts), np.int32))
+    return np.concatenate(out), np.concatenate(least)
 
 
 def differences(center: np.ndarray, other: np.ndarray) -> np.ndarray:
