@@ -30,60 +30,54 @@ GROUP_ROWS = 2000
 GROUP_ELEMENTS = 2_000_000
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``n`` (size of the shingle set) and ``set_id`` (NULL for the empty set) of each row."""
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = ShingleSets(words)
-        for batch in slices(batches):
-            found = [*map(sets, batch.column(1).to_pylist())]
-            ids = [set_id(s) if len(s) else None for s in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([*map(len, found)], pa.int64()), pa.array(ids, pa.int64())],
-                ["doc", "text_hash", "n", "set_id"],
-            )
-
-    return docs.mapInArrow(sizes, "doc long, text_hash long, n long, set_id long")
+def shingle_sets(docs: DataFrame, words: int, similarity: Similarity) -> DataFrame:
+    """``n`` (size of the shingle set), ``set_id`` (NULL for the empty set) and signatures of each row.
 
+    ``bands`` has the signatures (``buckets``) in each band of sizes, and how many of them linked
+    sets share at ``least``; copies within a task have them once.
+    """
 
-def _signature_rows(docs: DataFrame, words: int, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``id`` and ``least`` for each signature; copies within a task come once."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, seen = ShingleSets(words), set()
         for batch in slices(batches, 100):
-            buckets, ids, least = [], [], []
+            sizes, ids, bands = [], [], []
             for text in batch.column(1).to_pylist():
                 elements = sets(text)
-                if not len(elements) or (i := set_id(elements)) in seen:
-                    continue
+                i = set_id(elements) if len(elements) else None
+                bands.append(None if i is None or i in seen else signatures(elements, similarity))
                 if len(seen) < 1_000_000:
                     seen.add(i)
-                found, needed = signatures(elements, similarity)
-                buckets.append(found.astype(np.int64))
-                least.append(needed)
-                ids.append(np.full(len(buckets[-1]), i, np.int64))
-            if ids:
-                columns = [pa.array(np.concatenate(x)) for x in (buckets, ids, least)]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "id", "least"])
+                sizes.append(len(elements))
+                ids.append(i)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(bands, pa.list_(pa.struct({"buckets": pa.list_(pa.int64()), "least": pa.int32()})))],
+                ["doc", "text_hash", "n", "set_id", "bands"],
+            )
+
+    return docs.mapInArrow(
+        measure, "doc long, text_hash long, n long, set_id long, bands array<struct<buckets: array<long>, least: int>>"
+    )
+
 
-    return docs.mapInArrow(rows, "bucket long, id long, least int")
+def _in_company(rows: DataFrame) -> DataFrame:
+    """The rows whose ``bucket`` holds several sets, with its number of rows ``n``."""
+    useful = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
+    return rows.join(useful.where("low != high").select("bucket", "n"), "bucket")
 
 
-def _star_edges(rows: DataFrame, run: str) -> DataFrame:
+def _star_edges(members: DataFrame, run: str) -> DataFrame:
     """``center`` and ``id`` for each set that shares a bucket with others.
 
     The center of a bucket is its member that meets most other sets, so in a group of
     edited copies it is near the original. Sets that share fewer signatures with all others
     together than a link needs are left out first.
     """
-    useful = rows.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")
-    ).where("low != high")
-    met = stored(rows.join(useful.select("bucket", "n"), "bucket"), f"{run}/met")
-    # Bands of a set with equal needs are counted together, which can only keep more.
-    able = met.groupBy("id", "least").agg(F.count("*").alias("found")).where("found >= least")
-    shared = stored(met.join(able, ["id", "least"], "left_semi").select("bucket", "id", "n"), f"{run}/shared")
+    bands = members.select(F.col("set_id").alias("id"), F.posexplode("bands").alias("band", "x"))
+    rows = bands.select("id", "band", "x.least", F.explode("x.buckets").alias("bucket"))
+    met = stored(_in_company(rows), f"{run}/met")
+    able = met.groupBy("id", "band").agg(F.count("*").alias("found"), F.max("least").alias("least")).where("found >= least")
+    shared = stored(_in_company(met.drop("n").join(able.select("id", "band"), ["id", "band"], "left_semi")), f"{run}/shared")
     met = shared.groupBy("id").agg(F.avg("n").alias("met"))
     centers = shared.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("best"))
     return shared.join(centers.select("bucket", F.col("best.id").alias("center")), "bucket").where(
@@ -183,10 +177,10 @@ def near_duplicate_groups(
     run = new_run_dir(spark, "near-duplicates")
     docs = docs.select(order_key(key).alias("doc"), F.col(text).alias("text"))
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    members = stored(shingle_sets(hashed, words), f"{run}/members")
+    members = stored(shingle_sets(hashed, words, similarity), f"{run}/members")
     firsts = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc").alias("doc"))
 
-    edges = stored(_star_edges(_signature_rows(docs, words, similarity), run), f"{run}/edges")
+    edges = stored(_star_edges(members, run), f"{run}/edges")
     if edges.isEmpty():
         groups = firsts.select("set_id", F.col("doc").alias("component"))
     else:

@@ -68,10 +68,11 @@ class Similarity:
     def least_shared(self, size: int, high: int, parts: int) -> int:
         """Fewest signatures that a set of ``size`` shares with any set it links with, in a band up to ``high``.
 
-        A partition without differences shares all its signatures and one with a single
-        differing cell shares one, so at least 2 * ``parts`` - differences are shared.
+        A partition without differences shares all ``CELLS`` signatures and one with a single
+        differing cell shares one: the first difference in a partition costs two, the second one.
         """
-        return max(1, 2 * parts - self.most_apart(size + min(high, 100 * size // self.percent)))
+        apart = self.most_apart(size + min(high, 100 * size // self.percent))
+        return max(1, CELLS * parts - 2 * min(apart, parts) - max(0, apart - parts))
 
     def bands(self, size: int) -> list[tuple[int, int]]:
         """First and last size of the bands in which a set can meet an equal or larger one."""
@@ -84,21 +85,22 @@ class Similarity:
         return found
 
 
-def signatures(elements: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of a set, each with the least number that linked sets share in its band.
+def signatures(elements: np.ndarray, similarity: Similarity) -> list[dict]:
+    """PartEnum signatures of a set in each of its bands: ``buckets``, and the ``least`` number
+    of them that it shares with a linked set.
 
     In a band, linked sets differ in at most k elements. The domain is cut into
     (k + 1) / 2 partitions, so some partition holds at most one difference, and each
     partition into ``CELLS`` cells, so all but one of its cells agree. A signature
     hashes the elements in all cells of a partition but one, for each cell left out.
     """
-    out, least = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+    out = []
     mixed = mix(elements)
     for low, high in similarity.bands(len(elements)):
         k = similarity.most_apart(2 * high)
         if k == 0:
-            out.append(mix(mixed.sum(dtype=np.uint64, keepdims=True) * FACTOR + np.uint64(low)))
-            least.append(np.ones(1, np.int32))
+            whole = mix(mixed.sum(dtype=np.uint64, keepdims=True) * FACTOR + np.uint64(low))
+            out.append({"buckets": whole.view(np.int64), "least": 1})
             continue
         parts = (k + 2) // 2
         cell = (elements >> np.uint64(32)) * np.uint64(parts * CELLS) >> np.uint64(32)
@@ -108,9 +110,9 @@ def signatures(elements: np.ndarray, similarity: Similarity) -> tuple[np.ndarray
         sums = sums.reshape(parts, CELLS)
         rest = sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums
         place = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS) + np.uint64(low << 32)
-        out.append(mix(rest * FACTOR + mix(place * STEP + FACTOR)).ravel())
-        least.append(np.full(parts * CELLS, similarity.least_shared(len(elements), high, parts), np.int32))
-    return np.concatenate(out), np.concatenate(least)
+        found = mix(rest * FACTOR + mix(place * STEP + FACTOR)).ravel().view(np.int64)
+        out.append({"buckets": found, "least": similarity.least_shared(len(elements), high, parts)})
+    return out
 
 
 def differences(center: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -120,6 +122,15 @@ def differences(center: np.ndarray, other: np.ndarray) -> np.ndarray:
     ])
 
 
+def rarest_first(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """Each set as numbers that stand for its elements, ascending; common elements have high numbers."""
+    _, element, count = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    ends = np.cumsum([len(s) for s in sets])
+    return [np.sort(part) for part in np.split(rank[element], ends[:-1])] if sets else []
+
+
 def links_beside_center(
     center: int, sizes: list[int], apart: list[np.ndarray], linked: list[bool], similarity: Similarity
 ) -> list[tuple[int, int]]:
@@ -132,10 +143,12 @@ def links_beside_center(
     Let D be a set's differences and b = (100 - percent) / (100 + percent). If y doesn't
     link with the center and x links with y, they share more than
     (|Dx| - b (|x| - |center|)) / 2 differences. By the prefix rule they then meet on the
-    first |Dx| - that many differences of x, in one order for all sets. Where x links
+    first |Dx| - that many differences of x, in one order for all sets: the rarest come
+    first, so that few unrelated sets meet. Where x links
     with the center, y may need more of its own: those left by (|Dy| - b (|y| + |center|)) / 2.
     """
     less, more = 100 - similarity.percent, 100 + similarity.percent
+    apart = rarest_first(apart)
     parent = list(range(len(sizes) + 1))  # the last one stands for the center
 
     def root(i: int) -> int:
