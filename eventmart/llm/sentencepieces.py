@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from eventmart.llm.chunks import ID_TYPE, ChunkTable, packed, slices
+from eventmart.llm.chunks import ID_TYPE, TABLE_CHUNKS, ChunkTable, packed, slices
 
 #: SentencePiece writes this character for a space.
 SPACE = "▁"
@@ -48,8 +48,15 @@ def piece_encoder(path: str) -> Callable[[str | None], bytes]:
             return b""
         text = text.replace(SPACE, " ")
         if text[0] != " " and "  " not in text:
-            return b"".join(map(table.__getitem__, text.split(" ")))
-        return b"".join(table[chunk[1:]] for chunk in re.findall(" +[^ ]*", " " + text))
+            chunks = text.split(" ")
+        else:
+            chunks = [chunk[1:] for chunk in re.findall(" +[^ ]*", " " + text)]
+        # One call for all new chunks of a text takes a quarter of the time of single calls.
+        new = [chunk for chunk in set(chunks) if chunk and chunk not in table]
+        if len(table) + len(new) > TABLE_CHUNKS:
+            table.clear()
+        table.update(zip(new, map(packed, model.encode(new, num_threads=1))))
+        return b"".join(map(table.__getitem__, chunks))
 
     return encode_text
 
