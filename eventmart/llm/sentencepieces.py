@@ -25,7 +25,7 @@ def _processor(path: str):
 
 
 @lru_cache(maxsize=4)
-def piece_encoder(path: str) -> Callable[[str | None], bytes]:
+def piece_encoder(path: str) -> Callable[[list[str | None]], list[bytes]]:
     """Encoder of whole texts, equal to the library's ``encode``.
 
     Needs a model whose pieces hold spaces only at their start, that puts a space before
@@ -43,22 +43,23 @@ def piece_encoder(path: str) -> Callable[[str | None], bytes]:
 
     table = ChunkTable(encode)
 
-    def encode_text(text: str | None) -> bytes:
+    def split(text: str | None) -> list[str]:
         if not text:
-            return b""
+            return []
         text = text.replace(SPACE, " ")
         if text[0] != " " and "  " not in text:
-            chunks = text.split(" ")
-        else:
-            chunks = [chunk[1:] for chunk in re.findall(" +[^ ]*", " " + text)]
-        # One call for all new chunks of a text takes a quarter of the time of single calls.
-        new = [chunk for chunk in set(chunks) if chunk and chunk not in table]
+            return text.split(" ")
+        return [chunk[1:] for chunk in re.findall(" +[^ ]*", " " + text)]
+
+    def encode_texts(texts: list[str | None]) -> list[bytes]:
+        # One call for all new chunks takes a quarter of the time of single calls.
+        new = [*{chunk for text in texts for chunk in split(text) if chunk and chunk not in table}]
         if len(table) + len(new) > TABLE_CHUNKS:
             table.clear()
         table.update(zip(new, map(packed, model.encode(new, num_threads=1))))
-        return b"".join(map(table.__getitem__, chunks))
+        return [b"".join(map(table.__getitem__, split(text))) for text in texts]
 
-    return encode_text
+    return encode_texts
 
 
 def _with_column(df: DataFrame, name: str, kind: T.DataType, values: Callable, source: str) -> DataFrame:
@@ -83,7 +84,7 @@ def encode_pieces(df: DataFrame, model: str, text: str = "text") -> DataFrame:
     """
 
     def ids(texts: pa.Array) -> pa.Array:
-        rows = [*map(piece_encoder(model), texts.to_pylist())]
+        rows = piece_encoder(model)(texts.to_pylist())
         ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(rows), ID_TYPE).astype(np.int32)))
 
