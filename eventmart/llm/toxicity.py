@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.llm.chunks import ChunkTable, slices
+from eventmart.llm.chunks import ID_TYPE, ChunkTable, packed, slices
 
 #: Labelled texts that are compared; a larger set is sampled by hash.
 MAX_EXAMPLES = 20_000
-#: Terms of the vectors: those most tied to the label.
+#: Terms with extra weight: those most tied to the label.
 MAX_TERMS = 1_000
-#: Least chi-square of a term; chance stays below it among millions of terms.
+#: Least chi-square of such a term; chance stays below it among millions of terms.
 MIN_CHI_SQUARE = 30.0
+#: Weight of the tied terms' cosine beside that of all words.
+TIED_WEIGHT = 1.0
 #: Examples that vote on a text; ties with the last one vote too.
 NEIGHBOURS = 25
-#: Examples in a block of the index.
-BLOCK = 64
+#: Words in at least this share of the examples are compared by a matrix product.
+COMMON = 0.1
+#: Texts that are compared with the examples at once.
+TEXTS = 100
 #: Weight of the share of toxic examples in every vote.
 PRIOR_VOTES = 1.0
 
@@ -41,22 +46,31 @@ def _chunks(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def _vectorizer(terms: list[str]) -> Callable[[str | None], Counter]:
-    """Counts of the given terms in a text, by their place in the list."""
-    places = {t: i for i, t in enumerate(terms)}
-    table = ChunkTable(lambda chunk: tuple(places[t] for t in word_terms(chunk) if t in places))
+class Vocabulary:
+    """Places of the terms in a vector: those tied to the label, then every word of the examples."""
 
-    def count(text: str | None) -> Counter:
-        found: Counter = Counter()
-        for hit in filter(None, map(table.__getitem__, _chunks(text))):
-            found.update(hit)
-        return found
+    def __init__(self, tied: list[str], words: list[str]):
+        self.tied, self.words = tied, words
 
-    return count
+    def __len__(self) -> int:
+        return len(self.tied) + len(self.words)
 
+    @cached_property
+    def _table(self) -> ChunkTable:
+        tied = {t: i for i, t in enumerate(self.tied)}
+        words = {w: i for i, w in enumerate(self.words, len(tied))}
+        return ChunkTable(lambda chunk: packed(
+            [tied[t] for t in word_terms(chunk) if t in tied] + [words[w] for w in LETTERS.findall(chunk) if w in words]
+        ))
 
-def choose_terms(examples: DataFrame) -> list[str]:
-    """The terms whose presence says most about ``toxic``, by chi-square over the examples."""
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the terms in a text, in order, and how often it has each."""
+        found = b"".join(map(self._table.__getitem__, _chunks(text)))
+        return np.unique(np.frombuffer(found, ID_TYPE), return_counts=True)
+
+
+def learn_vocabulary(examples: DataFrame) -> Vocabulary:
+    """All words of the examples, and the terms whose presence says most about ``toxic``, by chi-square."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
@@ -72,116 +86,156 @@ def choose_terms(examples: DataFrame) -> list[str]:
 
     rows = examples.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     share = (rows.toxic or 0) / max(rows.n, 1)
-    if not 0 < share < 1:
-        return []
-    expected = (F.col("clean") + F.col("toxic")) * share
-    counted = examples.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long")
-    best = (
-        counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .withColumn("chi", (F.col("toxic") - expected) ** 2 / (expected * (1 - share)))
-        .where((F.col("toxic") > expected) & (F.col("chi") >= MIN_CHI_SQUARE))
-        .orderBy(F.desc("chi"), "term").limit(MAX_TERMS)
-    )
-    return [r.term for r in best.select("term").collect()]
-
-
-def document_frequencies(docs: DataFrame, terms: list[str], text: str = "text") -> tuple[np.ndarray, int]:
+    counted = examples.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long").groupBy(
+        "term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).persist()
+    try:
+        words = counted.where(~F.col("term").endswith("*")).select("term").toArrow().column(0).to_pylist()
+        if not 0 < share < 1:
+            return Vocabulary([], sorted(words))
+        expected = (F.col("clean") + F.col("toxic")) * share
+        best = (
+            counted.withColumn("chi", (F.col("toxic") - expected) ** 2 / (expected * (1 - share)))
+            .where((F.col("toxic") > expected) & (F.col("chi") >= MIN_CHI_SQUARE))
+            .orderBy(F.desc("chi"), "term").limit(MAX_TERMS)
+        )
+        return Vocabulary([r.term for r in best.select("term").collect()], sorted(words))
+    finally:
+        counted.unpersist()
+
+
+def document_frequencies(docs: DataFrame, vocabulary: Broadcast[Vocabulary], text: str = "text") -> tuple[np.ndarray, int]:
     """Documents of the whole corpus that hold each term, and the number of documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector, found, n = _vectorizer(terms), Counter(), 0
+        terms = vocabulary.value
+        found = np.zeros(len(terms) + 1, np.int64)  # the last one counts documents
         for batch in slices(batches):
-            n += batch.num_rows
+            found[-1] += batch.num_rows
             for body in batch.column(0).to_pylist():
-                found.update(vector(body).keys())
-        found[-1] = n
-        yield pa.RecordBatch.from_arrays([pa.array([*found], pa.int32()), pa.array([*found.values()], pa.int64())], ["t", "n"])
+                found[terms.count(body)[0]] += 1
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(found[held])], ["t", "n"])
+
+    rows = docs.select(text).mapInArrow(count, "t int, n long").groupBy("t").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(len(vocabulary.value) + 1)
+    found[rows.column("t").to_numpy()] = rows.column("n").to_numpy()
+    return found[:-1], int(found[-1])
+
 
-    rows = docs.select(text).mapInArrow(count, "t int, n long").groupBy("t").agg(F.sum("n").alias("n")).collect()
-    n = {r.t: r.n for r in rows}
-    return np.array([n.get(i, 0) for i in range(len(terms))], float), n.get(-1, 0)
+def _joined(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The values of the chosen lists, one after the other."""
+    return np.concatenate([values[:0], *(values[a:b] for a, b in zip(starts[chosen].tolist(), starts[chosen + 1].tolist()))])
 
 
-@dataclass
 class ExampleIndex:
-    """Examples as TF-IDF vectors of length 1, in an inverted index with block maxima.
+    """Examples as TF-IDF vectors of all their words, and the exact search for the nearest.
 
-    Examples with equal vectors share one entry, so copies cost nothing. Entries are
-    sorted by their strongest terms; each term keeps its greatest weight in every block
-    of entries, which bounds the cosine of all of them at once.
+    Examples with equal counts share one entry, so copies cost nothing. Common words are
+    compared by a matrix product and others by lists of the entries that have them; both
+    in single precision. The entries that can be among the nearest are then compared in
+    double precision.
     """
 
-    terms: list[str]
-    idf: np.ndarray
-    entries: dict[tuple, list] = field(default_factory=dict)  # vector -> [examples, toxic ones, least key]
-
-    def vector(self, counts: Counter) -> tuple[tuple[int, float], ...]:
-        weights = {t: (1 + np.log(n)) * self.idf[t] for t, n in sorted(counts.items())}
-        norm = np.sqrt(sum(w * w for w in weights.values()))
-        return tuple((t, round(float(w / norm), 6)) for t, w in weights.items())
-
-    def add(self, counts: Counter, toxic: int, key: int | None) -> None:
-        entry = self.entries.setdefault(self.vector(counts), [0, 0, key])
-        entry[0] += 1
-        entry[1] += toxic
-        entry[2] = key if entry[2] is None else entry[2] if key is None else min(entry[2], key)
-
-    def build(self) -> ExampleIndex:
-        order = sorted((v for v in self.entries if v), key=lambda v: sorted(v, key=lambda x: (-x[1], x[0])))
-        self.votes = np.array([self.entries[v][:2] for v in order], float).reshape(-1, 2)
-        self.keys = [self.entries[v][2] for v in order]
-        self.maxima = np.zeros((len(self.terms), -(-len(order) // BLOCK)), np.float32)
-        lists: list[list] = [[] for _ in self.terms]
-        for i, vector in enumerate(order):
-            for t, w in vector:
-                lists[t].append((i, w))
-                self.maxima[t, i // BLOCK] = max(self.maxima[t, i // BLOCK], np.nextafter(np.float32(w), np.float32(2)))
-        self.places = [np.array([i for i, _ in x], np.int64) for x in lists]
-        self.weights = [np.array([w for _, w in x]) for x in lists]
-        everything = [sum(x[i] for x in self.entries.values()) for i in (0, 1)]
-        self.share = everything[1] / everything[0] if everything[0] else 0.5
-        plain = self.entries.get((), [0, 0, None])
+    def __init__(self, vocabulary: Vocabulary, idf: np.ndarray, examples: Iterable[tuple[int | None, int, bytes, bytes]]):
+        """``examples`` are key, label, places and counts, both packed."""
+        self.vocabulary, self.idf = vocabulary, idf
+        entries: dict[tuple[bytes, bytes], list] = {}  # places, counts -> [examples, toxic ones, least key]
+        for key, toxic, places, counts in examples:
+            entry = entries.setdefault((places, counts), [0, 0, key])
+            entry[0] += 1
+            entry[1] += toxic
+            entry[2] = key if entry[2] is None else entry[2] if key is None else min(entry[2], key)
+        n, toxic = (sum(x[i] for x in entries.values()) for i in (0, 1))
+        self.share = toxic / n if n else 0.5
+        plain = entries.pop((b"", b""), [0, 0, None])
         self.plain = (plain[1] + PRIOR_VOTES * self.share) / (plain[0] + PRIOR_VOTES)
-        self.entries = {}
-        return self
 
-    def nearest(self, query: tuple[tuple[int, float], ...]) -> list[tuple[float, int]]:
-        """Exact nearest entries as (cosine, entry), until ``NEIGHBOURS`` examples are found.
+        order = sorted(entries)
+        self.votes = np.array([entries[x][:2] for x in order], float).reshape(-1, 2)
+        self.keys = [entries[x][2] for x in order]
+        self.starts = np.cumsum([0, *(len(places) // ID_TYPE.itemsize for places, _ in order)])
+        self.terms, counts = (np.frombuffer(b"".join(x[i] for x in order), ID_TYPE) for i in (0, 1))
+        self.counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
-        Blocks are read in order of their bound and left out once it is below the last
-        neighbour.
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, ...]:
+        """Weights of the entries, and the same by term; each worker makes them, so little is sent.
+
+        ``row`` is the place of a common word in ``matrix`` and -1 for others, which have
+        the lists ``owners`` and ``values`` from ``lists`` on.
         """
-        bounds = sum(w * self.maxima[t] for t, w in query) if self.maxima.size else np.zeros(0)
-        found: list[tuple[float, int]] = []
-        least = 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] + 1e-6 < least:
-                break
-            first, cosines = block * BLOCK, np.zeros(BLOCK)
-            for t, w in query:
-                a, b = np.searchsorted(self.places[t], (first, first + BLOCK))
-                cosines[self.places[t][a:b] - first] += w * self.weights[t][a:b]
-            found += [(round(float(cosines[i]), 6), int(first + i)) for i in np.flatnonzero(cosines > max(0, least - 1e-6))]
-            found.sort(key=lambda x: (-x[0], x[1]))
-            reached = np.cumsum([self.votes[i, 0] for _, i in found])
-            if len(reached) and reached[-1] >= NEIGHBOURS:
-                least = found[int(np.searchsorted(reached, NEIGHBOURS))][0]
-                found = [x for x in found if x[0] >= least]
-        return found
-
-    def score(self, counts: Counter) -> tuple[float, list[int], list[float]]:
+        n, spans = len(self.keys), [*zip(self.starts.tolist(), self.starts[1:].tolist())]
+        weights = np.concatenate([
+            np.zeros(0, np.float32), *(self.vector(self.terms[a:b], self.counts[a:b].astype(float)).astype(np.float32) for a, b in spans)
+        ])
+        held = np.bincount(self.terms, minlength=len(self.vocabulary))
+        common = np.flatnonzero(held >= max(1, COMMON * n))
+        row = np.full(len(self.vocabulary), -1, np.int32)
+        row[common] = np.arange(len(common))
+        entries, rows = np.repeat(np.arange(n), np.diff(self.starts)), row[self.terms]
+        matrix = np.zeros((len(common), n), np.float32)
+        matrix[rows[rows >= 0], entries[rows >= 0]] = weights[rows >= 0]
+        others = np.flatnonzero(rows < 0)
+        others = others[np.argsort(self.terms[others], kind="stable")]
+        lists = np.concatenate([[0], np.cumsum(np.where(row < 0, held, 0))])
+        return weights, row, matrix, lists, entries[others], weights[others].astype(float)
+
+    def vector(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Weights of length 1: all words, beside them the tied terms with a length of their own."""
+        weights = (1 + np.log(counts)) * self.idf[places]
+        cut = np.searchsorted(places, len(self.vocabulary.tied))
+        for part, size in ((weights[:cut], TIED_WEIGHT ** 0.5), (weights[cut:], 1.0)):
+            if len(part):
+                part *= size / np.sqrt(part @ part)
+        return weights / np.sqrt(weights @ weights) if len(weights) else weights
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Nearest entries and their cosines for each query, until ``NEIGHBOURS`` examples are found."""
+        entry_weights, row, matrix, lists, owners, values = self._tables
+        common = np.zeros((len(queries), len(matrix)), np.float32)
+        for i, (places, weights) in enumerate(queries):
+            rows = row[places]
+            common[i, rows[rows >= 0]] = weights[rows >= 0]
+        full, n = np.zeros(len(self.vocabulary)), len(self.keys)
+        for (places, weights), rough in zip(queries, common @ matrix):
+            rare = row[places] < 0
+            chosen = places[rare].astype(np.int64)
+            sizes = lists[chosen + 1] - lists[chosen]
+            rough = rough + np.bincount(
+                _joined(owners, lists, chosen),
+                _joined(values, lists, chosen) * np.repeat(weights[rare], sizes), n,
+            )
+            least = np.partition(rough, n - NEIGHBOURS)[n - NEIGHBOURS] if n > NEIGHBOURS else 0
+            near = np.flatnonzero((rough > 0) & (rough >= least - 1e-4))  # far more than rounding can move them
+            if not len(near):
+                yield near, np.zeros(0)
+                continue
+            full[places] = weights
+            products = full[_joined(self.terms, self.starts, near)] * _joined(entry_weights, self.starts, near)
+            full[places] = 0
+            sizes = self.starts[near + 1] - self.starts[near]
+            cosines = np.round(np.add.reduceat(products, np.cumsum(sizes) - sizes), 6)
+            order = np.lexsort((near, -cosines))
+            near, cosines = near[order], cosines[order]
+            last = min(int(np.searchsorted(np.cumsum(self.votes[near, 0]), NEIGHBOURS)), len(near) - 1)
+            yield near[cosines >= cosines[last]], cosines[cosines >= cosines[last]]
+
+    def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[int], list[float]]]:
         """Share of toxic votes weighted by cosine; keys and cosines of the closest entries.
 
-        A text without any of the terms is as toxic as the examples without them.
+        A text without any known word is as toxic as the examples without words.
         """
-        if not counts:
-            return self.plain, [], []
-        near = self.nearest(self.vector(counts))
-        weights = np.array([c for c, _ in near])
-        votes = self.votes[[i for _, i in near]] if near else np.zeros((0, 2))
-        score = (weights @ votes[:, 1] + PRIOR_VOTES * self.share) / (weights @ votes[:, 0] + PRIOR_VOTES)
-        shown = [(self.keys[i], c) for c, i in near[:5] if self.keys[i] is not None]
-        return float(score), [k for k, _ in shown], [c for _, c in shown]
+        counts = [self.vocabulary.count(text) for text in texts]
+        found = self.nearest([(places, self.vector(places, n)) for places, n in counts if len(places)])
+        for places, _ in counts:
+            if not len(places):
+                yield self.plain, [], []
+                continue
+            near, cosines = next(found)
+            votes = self.votes[near]
+            score = (cosines @ votes[:, 1] + PRIOR_VOTES * self.share) / (cosines @ votes[:, 0] + PRIOR_VOTES)
+            shown = [(self.keys[i], c) for i, c in zip(near[:5].tolist(), cosines.tolist()) if self.keys[i] is not None]
+            yield float(score), [k for k, _ in shown], [c for _, c in shown]
 
 
 def index_examples(docs: DataFrame, labelled: DataFrame, text: str = "text") -> ExampleIndex:
@@ -199,39 +253,37 @@ def index_examples(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
         F.min(F.struct("key", "toxic", "text")).alias("row")
     ).select("row.*").persist()
     try:
-        terms = choose_terms(examples)
-        frequencies, n = document_frequencies(docs, terms, text)
-        index = ExampleIndex(terms, np.log((n + 1) / (frequencies + 1)) + 1)
+        vocabulary = docs.sparkSession.sparkContext.broadcast(learn_vocabulary(examples))
+        frequencies, n = document_frequencies(docs, vocabulary, text)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vector = _vectorizer(terms)
+            terms = vocabulary.value
             for batch in slices(batches):
-                found = [vector(body) for body in batch.column(1).to_pylist()]
+                found = [[part.astype(ID_TYPE).tobytes() for part in terms.count(body)] for body in batch.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(2), pa.array([[*f] for f in found], pa.list_(pa.int32())),
-                     pa.array([[*f.values()] for f in found], pa.list_(pa.int32()))],
-                    ["key", "toxic", "terms", "counts"],
+                    [batch.column(0), batch.column(2), *(pa.array([f[i] for f in found], pa.binary()) for i in (0, 1))],
+                    ["key", "toxic", "places", "counts"],
                 )
 
         rows = examples.select("key", "text", "toxic").mapInArrow(
-            count, "key long, toxic int, terms array<int>, counts array<int>"
-        ).collect()  # at most MAX_EXAMPLES short vectors
+            count, "key long, toxic int, places binary, counts binary"
+        ).toArrow()  # at most MAX_EXAMPLES vectors
     finally:
         examples.unpersist()
-    for row in rows:
-        index.add(Counter(dict(zip(row.terms, row.counts))), row.toxic, row.key)
-    return index.build()
+    idf = np.log((n + 1) / (frequencies + 1)) + 1
+    return ExampleIndex(vocabulary.value, idf, zip(*(column.to_pylist() for column in rows.columns)))
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1) and its ``evidence`` to each document.
 
     ``labelled`` has ``key``, ``text`` and ``toxic`` (0 or 1) of the examples. A text is
-    a vector of terms that tell toxic examples from others, weighted by TF-IDF over all
-    documents. Its nearest examples by cosine vote with their cosine as weight.
-    ``evidence`` has up to five of them as arrays ``keys`` and ``cosines``.
+    a vector of all its words that examples have, weighted by TF-IDF over all documents;
+    terms that tell toxic examples from others have extra weight. Its nearest examples by
+    cosine vote with their cosine as weight. ``evidence`` has up to five of them as arrays
+    ``keys`` and ``cosines``.
 
-    NULL and empty texts score as examples without any such term; equal texts score the
+    NULL and empty texts score as examples without words; equal texts score the
     same; without labels every score is 0.5. An empty table gives no rows. Other columns
     stay; those named like the added ones are replaced.
     """
@@ -239,9 +291,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = index.value
-        vector = _vectorizer(examples.terms)
-        for batch in slices(batches):
-            scores, keys, cosines = zip(*(examples.score(vector(body)) for body in batch.column(at).to_pylist()))
+        for batch in slices(batches, TEXTS):
+            scores, keys, cosines = zip(*examples.score(batch.column(at).to_pylist()))
             evidence = pa.StructArray.from_arrays(
                 [pa.array(keys, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float64()))], ["keys", "cosines"]
             )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -173,12 +175,36 @@ def test_toxicity_learns_terms(spark, empty):
     labelled = spark.createDataFrame(rows, "key long, text string, toxic int")
     tests = spark.createDataFrame([(1, "You grumble, alpha1"), (2, "alpha1 beta2"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in toxicity.score_toxicity(tests, labelled).collect()}
-    assert got[1].score > 0.7 > 0.3 > got[2].score == got[3].score
+    assert got[1].score > 0.7 > 0.3 > got[3].score > got[2].score
+    assert got[3].score == 0.25  # no words: as toxic as the examples are
     assert set(got[1].evidence["keys"]) <= {i for i, _, toxic in rows if toxic}
     assert {r.score for r in toxicity.score_toxicity(tests, labelled.limit(0)).collect()} == {0.5}
     assert toxicity.score_toxicity(empty, labelled).count() == 0
 
 
+def test_toxicity_compares_all_words(spark):
+    # Made-up texts whose labels don't depend on any word.
+    dice = random.Random(7)
+    rows = [(i, " ".join(dice.choice("abcdefgh") + dice.choice("klmnopqr") for _ in range(15)), int(i % 5 == 0)) for i in range(60)]
+    tests = [(i, text) for i, text, _ in rows[:10]] + [(10, "ak bl cm")]
+    held = Counter(w for _, text in tests for w in set(text.split()))
+
+    def vector(text):
+        weights = {w: (1 + math.log(n)) * (math.log((len(tests) + 1) / (held[w] + 1)) + 1) for w, n in Counter(text.split()).items()}
+        return {w: x / math.sqrt(sum(y * y for y in weights.values())) for w, x in weights.items()}
+
+    vectors = [vector(text) for _, text, _ in rows]
+    scored = toxicity.score_toxicity(
+        spark.createDataFrame(tests, "doc_id long, text string"), spark.createDataFrame(rows, "key long, text string, toxic int")
+    )
+    got = {r.doc_id: r for r in scored.collect()}
+    for i, text in tests:
+        own = vector(text)
+        cosines = sorted((sum(x * v.get(w, 0) for w, x in own.items()) for v in vectors), reverse=True)
+        assert got[i].evidence["cosines"] == pytest.approx(cosines[:5], abs=1e-5)
+        assert i == 10 or got[i].evidence["keys"][0] == i
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "block"), ("a.org", "/x/y", "allow"), ("b.a.org", "/", "block")], "host string, path string, action string")
     cases = {
