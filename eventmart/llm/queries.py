@@ -18,6 +18,7 @@ from eventmart.llm import (
     toxicity,
     url_filters,
 )
+from eventmart.llm.components import stored
 from eventmart.session import new_run_dir
 
 #: Host, path and action of the rules for web pages.
@@ -76,8 +77,21 @@ def encode_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """SimHash of each document, of an edited copy, and its likeness to both neighbours."""
-    return simhash.compare_with_next(_table(spark, folder, "documents"))
+    """SimHash of each document, of an edited copy, and its likeness to both neighbours.
+
+    ``near_documents`` counts the other documents of the whole table with a fingerprint
+    within 3 bits, for documents whose id is divisible by 20; it is NULL for others.
+    """
+    run = new_run_dir(spark, "simhash")
+    prints = stored(simhash.compare_with_next(_table(spark, folder, "documents")), f"{run}/prints")
+    searched = F.col("doc_id") % 20 == 0
+    copies = prints.groupBy(F.col("fingerprint").alias("near")).agg(F.count("*").alias("copies"))
+    near = simhash.near_fingerprints(prints.where(searched), prints).join(copies, "near").groupBy("fingerprint").agg(
+        (F.sum("copies") - 1).alias("near_documents")  # each also finds itself
+    )
+    return prints.join(near, "fingerprint", "left").select(
+        *prints.columns, F.when(searched, F.col("near_documents")).alias("near_documents")
+    )
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

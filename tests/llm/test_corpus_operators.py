@@ -16,6 +16,7 @@ from eventmart.llm import (
     near_duplicates,
     packing,
     quality,
+    queries,
     sentencepieces,
     sharding,
     simhash,
@@ -169,6 +170,19 @@ def test_cascade_order_follows_rejections(spark):
     assert quality.order_rules(spark.range(5000), rules) == ["often", "never"]
 
 
+def test_documents_find_near_documents(spark, tmp_path):
+    # Made-up texts: copies and longer versions of one text, far apart in the table.
+    rows = [(i, passage(5, 3000) + " end more" * (i // 10) if i % 5 == 0 else passage(i, 40)) for i in range(100)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.fingerprint_documents(spark, str(tmp_path)).collect()
+    prints = {r.doc_id: int(r.fingerprint, 16) for r in got}
+    apart = {i: [(p ^ q).bit_count() for j, q in prints.items() if j != i] for i, p in prints.items()}
+    assert {0, 1} <= {d for i in range(0, 100, 20) for d in apart[i]}  # both copies and edited versions are near
+    assert {r.doc_id: r.near_documents for r in got} == {
+        i: sum(d <= 3 for d in apart[i]) if i % 20 == 0 else None for i in range(100)
+    }
+
+
 def test_toxicity_learns_terms(spark, empty):
     # Made-up examples: the word "grumble" stands for an insult.
     rows = [(i, passage(i, 20) + (" grumble" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(120)]
