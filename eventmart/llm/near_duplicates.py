@@ -155,23 +155,11 @@ def _other_links(compared: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """``key``, ``n_shingles``, ``component_id`` and ``text_hash`` of each document.
-
-    Two documents link when the Jaccard similarity of their sets of ``words``-word
-    shingles is at least ``percent`` / 100; ``component_id`` is the smallest key that
-    links reach. Every link counts, however large a group of copies is:
+def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
+    """``doc`` (order key), ``text_hash``, ``n``, ``root`` and ``component`` of each document.
 
-    1. Equal sets become one. PartEnum signatures put sets that can link into buckets.
-    2. Each set is compared with the center of its buckets only.
-    3. Sets that link with each other but not with the center share a certain part of
-       their differences from it, and are found by those.
-
-    NULL keys count as the smallest and give a NULL ``component_id``. Texts without words
-    have no shingles and link with nothing; repeated rows are returned each; an empty table
-    gives no rows. Other columns are left out.
+    ``root`` tells groups apart even where their smallest keys (``component``) are equal;
+    both are NULL for texts without words.
     """
     spark, similarity = docs.sparkSession, Similarity(percent)
     run = new_run_dir(spark, "near-duplicates")
@@ -182,7 +170,7 @@ def near_duplicate_groups(
 
     edges = stored(_star_edges(members, run), f"{run}/edges")
     if edges.isEmpty():
-        groups = firsts.select("set_id", F.col("doc").alias("component"))
+        groups = firsts.select("set_id", F.col("set_id").alias("root"), F.col("doc").alias("component"))
     else:
         needed = edges.select("id").union(edges.select("center")).distinct()
         chosen = firsts.join(needed, firsts.set_id == needed.id).select("id", "doc")
@@ -194,9 +182,30 @@ def near_duplicate_groups(
         placed = firsts.join(roots, firsts.set_id == roots.id, "left").select(
             "set_id", "doc", F.coalesce("root", "set_id").alias("root")
         )
-        groups = placed.join(placed.groupBy("root").agg(F.min("doc").alias("component")), "root").select("set_id", "component")
+        groups = placed.join(placed.groupBy("root").agg(F.min("doc").alias("component")), "root").select("set_id", "root", "component")
+    return members.join(groups, "set_id", "left").select("doc", "text_hash", "n", "root", "component")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``key``, ``n_shingles``, ``component_id`` and ``text_hash`` of each document.
+
+    Two documents link when the Jaccard similarity of their sets of ``words``-word
+    shingles is at least ``percent`` / 100; ``component_id`` is the smallest key that
+    links reach. Every link counts, however large a group of copies is:
+
+    1. Equal sets become one. PartEnum signatures put sets that can link into buckets.
+    2. Each set is compared with the center of its buckets only.
+    3. Sets that link with each other but not with the center share a certain part of
+       their differences from it, and are found by those.
+
+    NULL keys count as the smallest and give a NULL ``component_id``. Texts without words
+    have no shingles and link with nothing; repeated rows are returned each; an empty table
+    gives no rows. Other columns are left out.
+    """
     least = F.lit(-(2**63))
-    return members.join(groups, "set_id", "left").select(
+    return _grouped(docs, words, percent, key, text).select(
         F.nullif("doc", least).alias(key), F.col("n").alias("n_shingles"),
         F.nullif(F.coalesce("component", "doc"), least).alias("component_id"), "text_hash",
     )
@@ -207,19 +216,20 @@ def keep_one_of_each_group(
 ) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest key.
 
-    Documents without words are all kept, whatever their number. Of rows that repeat key
-    and text one stays; of other texts under one key the one with the least hash.
+    Documents without words are all kept, whatever their number. Where several rows of a
+    group have that key, the one with the least text hash stays. Groups that share a key,
+    or have none, keep one row each.
     """
-    groups = near_duplicate_groups(docs, words, percent, key, text)
-    chosen = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(
-        order_key(key).alias("kept_key"), F.col("text_hash").alias("kept_hash"), (F.col("n_shingles") == 0).alias("bare")
-    ).groupBy("kept_key", F.when(F.col("bare"), F.col("kept_hash")).alias("own")).agg(
-        F.min("kept_hash").alias("kept_hash"), (F.count("*") > 1).alias("again"), F.first("bare").alias("bare")
-    ).drop("own")
+    groups = _grouped(docs, words, percent, key, text).where("n = 0 or doc = component")
+    chosen = groups.groupBy("root", "doc", "text_hash").agg(F.count("*").alias("rows")).groupBy(
+        "root", F.when(F.col("root").isNull(), F.struct("doc", "text_hash")).alias("own")
+    ).agg(F.min(F.struct("doc", "text_hash", "rows")).alias("best")).select(
+        F.col("best.doc").alias("kept_key"), F.col("best.text_hash").alias("kept_hash"),
+        (F.col("root").isNotNull() & (F.col("best.rows") > 1)).alias("again"),
+    )
     found = docs.join(
         chosen, (order_key(key) == F.col("kept_key")) & (F.xxhash64(F.col(text)) == F.col("kept_hash"))
     )
-    again = F.col("again") & ~F.col("bare")
-    return found.where(~again).select(docs.columns).union(
-        found.where(again).dropDuplicates(["kept_key", "kept_hash"]).select(docs.columns)
+    return found.where("not again").select(docs.columns).union(
+        found.where("again").dropDuplicates(["kept_key", "kept_hash"]).select(docs.columns)
     )

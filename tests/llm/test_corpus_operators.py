@@ -264,6 +264,13 @@ def test_near_duplicates_equal_all_pairs(spark, empty, words, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want))
 
 
+def test_groups_without_own_key_keep_one_row_each(spark):
+    # Made-up rows: unrelated texts without a key or under one key, with copies.
+    rows = [(None, passage(i, 30)) for i in (1, 2, 3, 1)] + [(7, passage(i, 30)) for i in (4, 5, 5)] + [(8, passage(2, 30))]
+    kept = near_duplicates.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, passage(i, 30)) for i in (1, 2, 3)] + [(7, passage(i, 30)) for i in (4, 5)])
+
+
 def test_fixity_audit_finds_the_damage(spark):
     rows = [("a", i * 9000, f"record {i}") for i in range(60)] + [("b", 0, "x"), (None, None, None)]
     bad = [r for r in rows if r[1] != 18000]
