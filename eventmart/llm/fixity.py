@@ -24,7 +24,7 @@ def record_digests(records: DataFrame) -> DataFrame:
 def _combine(children: DataFrame, place: str, bits: int) -> DataFrame:
     """One digest for each range of ``2 ** bits`` places, over its children in order."""
     return children.groupBy("archive", F.shiftright(place, bits).alias("range")).agg(
-        F.sha2(F.concat_ws("\n", F.count("*"), F.array_sort(F.collect_set(
+        F.sha2(F.concat_ws("\n", F.count("*"), F.array_sort(F.collect_list(
             F.concat(F.lpad(F.hex(place), 16, "0"), F.lit(" "), F.col("digest"))
         ))), 256).alias("digest")
     )
@@ -47,7 +47,8 @@ def audit_replica(records: DataFrame, replica: DataFrame) -> DataFrame:
     differ are followed down to their records, so sound archives cost one row each.
 
     A NULL archive counts as an empty name, a NULL offset as -1 and a NULL record as empty.
-    Records repeated at an offset are compared by their least digest and their number.
+    Where several records at an offset differ, each digest has a row of its own, as
+    ``missing`` or ``extra`` by its number of records.
     Equal or empty tables give no rows; other columns are left out.
     """
     run = new_run_dir(records.sparkSession, "fixity")
@@ -72,12 +73,19 @@ def audit_replica(records: DataFrame, replica: DataFrame) -> DataFrame:
 
     def within(side: DataFrame, name: str) -> DataFrame:
         found = side.withColumn("range", F.shiftright("offset", RANGE_BITS)).join(suspects, ["archive", "range"], "left_semi")
-        return found.groupBy("archive", "offset").agg(F.min("digest").alias(name), F.count("*").alias(f"{name}_n"))
-
-    return within(sides[0], "expected").join(within(sides[1], "found"), ["archive", "offset"], "full").where(
-        ~F.col("expected").eqNullSafe(F.col("found")) | (F.col("expected_n") != F.col("found_n"))
-    ).select(
+        return found.groupBy("archive", "offset", "digest").agg(F.count("*").alias(name))
+
+    both = within(sides[0], "ours").join(within(sides[1], "theirs"), ["archive", "offset", "digest"], "full")
+    apart = stored(both.select(
+        "archive", "offset", "digest", (F.coalesce("ours", F.lit(0)) - F.coalesce("theirs", F.lit(0))).alias("lost")
+    ).where("lost != 0"), f"{run}/apart")
+    # One digest in place of another, as often: a changed record.
+    changed = apart.groupBy("archive", "offset").agg(
+        F.max(F.when(F.col("lost") < 0, F.col("digest"))).alias("new"), F.count("*").alias("n"), F.sum("lost").alias("left")
+    ).where("n = 2 and left = 0").select("archive", "offset", "new")
+    lost = F.col("lost") > 0
+    return apart.join(changed, ["archive", "offset"], "left").where(F.col("new").isNull() | lost).select(
         "archive", "offset",
-        F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed").alias("status"),
-        "expected", "found",
+        F.when(F.col("new").isNotNull(), "changed").when(lost, "missing").otherwise("extra").alias("status"),
+        F.when(lost, F.col("digest")).alias("expected"), F.when(lost, F.col("new")).otherwise(F.col("digest")).alias("found"),
     )

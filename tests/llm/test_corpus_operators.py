@@ -280,3 +280,16 @@ def test_fixity_audit_finds_the_damage(spark):
     got = {(r.archive, r.offset, r.status) for r in fixity.audit_replica(frame(rows), frame(bad)).collect()}
     assert got == {("a", 18000, "missing"), ("a", 54000, "changed"), ("c", 7, "extra")}
     assert fixity.audit_replica(frame(rows), frame(rows)).count() == 0
+
+
+def test_fixity_audit_compares_all_records_at_an_offset(spark):
+    # Made-up records without an offset; the replica has two damaged and one repeated in place of another.
+    frame = lambda r: spark.createDataFrame(r, "archive string, offset long, record string")
+    rows, bad = ([("a", None, x) for x in text.split()] for text in ("r0 r1 r2 r3", "r0 x1 r2 x3"))
+    digest = lambda x: hashlib.sha256(x.encode()).hexdigest()
+    got = {(r.status, r.expected, r.found) for r in fixity.audit_replica(frame(rows), frame(bad)).collect()}
+    assert got == {("missing", digest(x), None) for x in ("r1", "r3")} | {("extra", None, digest(x)) for x in ("x1", "x3")}
+    twice = [[("b", 5, x) for x in text] for text in ("ppq", "pqq")]
+    assert [(r.status, r.expected, r.found) for r in fixity.audit_replica(*map(frame, twice)).collect()] == [
+        ("changed", digest("p"), digest("q"))
+    ]
