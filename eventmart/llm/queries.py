@@ -11,6 +11,7 @@ from eventmart.llm import (
     near_duplicates,
     packing,
     quality,
+    secrets,
     sentencepieces,
     sharding,
     simhash,
@@ -145,3 +146,15 @@ def link_near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with a similarity of 0.9 or more in three-word shingles."""
     docs = _table(spark, folder, "documents")
     return near_duplicates.near_duplicate_groups(docs, words=3, percent=90).drop("text_hash")
+
+
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of secrets of each kind in each document, and where all of them are."""
+    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *map(number, secrets.PATTERNS),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
