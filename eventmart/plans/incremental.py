@@ -9,38 +9,60 @@ equals what a full rebuild over all landed rows would give:
   (stored survivors + new rows) is the survivor of all rows. Merging a drop
   twice changes nothing.
 * Only the event dates that receive rows, or whose rows carry attributes of a
-  changed dimension row, are recomputed; they are staged on shared storage and
-  then swapped in with a dynamic partition overwrite, so other dates keep their
-  files untouched.
-* Bronze and quarantine appends skip source files already present, so a retry
+  changed dimension row, are recomputed; other dates keep their files untouched. The
+  ``event_dates`` table tells which dates hold a listener or an episode.
+* Bronze and quarantine appends skip rows already present, so a retry
   after a failure neither loses nor doubles rows.
+* Changed dimension keys and dates with outdated marts are noted until the work that
+  they call for is done, so a run after a crash still finds it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import parse_event_time, reject_reasons
-from eventmart.plans import gold, refresh, silver
+from eventmart.plans import gold, quality, refresh, silver
 from eventmart.session import use_utc
 from eventmart.sources import landing
 from eventmart.sources.tables import (
     Bronze,
     Warehouse,
+    add_to_note,
     append_table,
+    empty_dates,
+    finish_writes,
+    note,
+    noted,
     overwrite_partitions,
     read_table,
     replace_table,
     stage,
+    staged,
+    table_exists,
 )
 
 USER_ATTRS = ("signup_date", "country")
+MARTS = ("gold_episode_daily", "gold_user_engagement", "gold_country_ltr")
 EPISODE_ATTRS = ("podcast_id", "episode_title", "release_date", "episode_duration_seconds")
 
+# Notes on silver and the episode-day mart: work that a finished step leaves to later ones.
+CHANGED_KEYS, OUTDATED_DATES = "changed_keys", "outdated_dates"
+
+
+def event_dates(silver_events: DataFrame) -> DataFrame:
+    """Number of events of each listener and each episode per date."""
+    keys = F.explode(F.array(
+        F.struct(F.lit("user").alias("key_kind"), F.col("user_id").alias("key_id")),
+        F.struct(F.lit("episode").alias("key_kind"), F.col("episode_id").alias("key_id")),
+    ))
+    return silver_events.select("event_date", keys.alias("key")).groupBy(
+        "key.key_kind", "key.key_id", "event_date"
+    ).agg(F.count("*").alias("events"))
+
 
 def initialize(spark: SparkSession, bronze: Bronze, wh: Warehouse, build_layers: bool = True) -> None:
     """Land the given feeds as bronze tables and build the dimensions and,
@@ -62,6 +84,7 @@ def initialize(spark: SparkSession, bronze: Bronze, wh: Warehouse, build_layers:
         episodes=read_table(spark, wh, "bronze_episodes"),
     )
     refresh.full_refresh(spark, stored, wh)
+    replace_table(event_dates(read_table(spark, wh, "silver_events")), wh, "event_dates")
 
 
 def _new_rows(rows: DataFrame, spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
@@ -76,29 +99,26 @@ def _new_rows(rows: DataFrame, spark: SparkSession, wh: Warehouse, table: str) -
     return rows.exceptAll(stored.select(rows.columns))
 
 
-def _stale_dates(current: DataFrame, users: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Dates of silver rows whose attributes differ from the dimensions.
-
-    The comparison looks at what is stored, so it also finds the rows that an
-    interrupted upsert left behind.
-    """
-    u = users.select("user_id", F.struct(*USER_ATTRS).alias("_user"))
-    e = episodes.select("episode_id", F.struct(*EPISODE_ATTRS).alias("_episode"))
-    same = [F.col(a).eqNullSafe(F.col(f"_user.{a}")) for a in USER_ATTRS]
-    same += [F.col(a).eqNullSafe(F.col(f"_episode.{a}")) for a in EPISODE_ATTRS]
-    joined = current.select("event_date", "user_id", "episode_id", *USER_ATTRS, *EPISODE_ATTRS)
-    joined = joined.join(u, "user_id", "left").join(e, "episode_id", "left")
-    return joined.where(~reduce(and_, same)).select("event_date").distinct()
+def _merge_dimension(
+    wh: Warehouse, table: str, merged: DataFrame, kind: str, key: str, attributes: tuple[str, ...]
+) -> None:
+    """Store a merged dimension, after noting the keys whose attributes it changes."""
+    spark = merged.sparkSession
+    merged = stage(merged, wh, table)
+    old = read_table(spark, wh, table).select(key, F.struct(*attributes).alias("_old"))
+    same = F.col("_old").eqNullSafe(F.struct(*attributes))
+    changed = merged.join(old, key, "left").where(~same).select(F.lit(kind).alias("key_kind"), F.col(key).alias("key_id"))
+    if table_exists(spark, wh, "silver_events"):
+        add_to_note(changed, wh, "silver_events", CHANGED_KEYS)
+    replace_table(merged, wh, table)
 
 
 def upsert_users(spark: SparkSession, wh: Warehouse, drop_lines: DataFrame, arrived_at: Column) -> None:
     """Land a user CSV drop to bronze, merge it into the users dimension."""
     landed = landing.land_csv_lines(drop_lines, landing.USER_COLUMNS, ingest_ts=arrived_at)
     append_table(_new_rows(landed, spark, wh, "bronze_users"), wh, "bronze_users")
-    old = stage(read_table(spark, wh, "dim_users"), wh, "dim_users_before")
-    merged = silver.conform_users(old.unionByName(silver.typed_users(landed)))
-    new = stage(merged, wh, "dim_users")
-    replace_table(new, wh, "dim_users")
+    merged = silver.conform_users(read_table(spark, wh, "dim_users").unionByName(silver.typed_users(landed)))
+    _merge_dimension(wh, "dim_users", merged, "user", "user_id", USER_ATTRS)
 
 
 def upsert_episodes(
@@ -107,10 +127,29 @@ def upsert_episodes(
     """Land an episode CSV drop to bronze, merge it into the episodes dimension."""
     landed = landing.land_csv_lines(drop_lines, landing.EPISODE_COLUMNS, ingest_ts=arrived_at)
     append_table(_new_rows(landed, spark, wh, "bronze_episodes"), wh, "bronze_episodes")
-    old = stage(read_table(spark, wh, "dim_episodes"), wh, "dim_episodes_before")
-    merged = silver.conform_episodes(old.unionByName(silver.typed_episodes(landed)))
-    new = stage(merged, wh, "dim_episodes")
-    replace_table(new, wh, "dim_episodes")
+    merged = silver.conform_episodes(read_table(spark, wh, "dim_episodes").unionByName(silver.typed_episodes(landed)))
+    _merge_dimension(wh, "dim_episodes", merged, "episode", "episode_id", EPISODE_ATTRS)
+
+
+def upsert_user_country_history(
+    spark: SparkSession, wh: Warehouse, drop_lines: DataFrame, arrived_at: Column
+) -> None:
+    """Land a user CSV drop to bronze and extend the stored history of countries.
+
+    Only listeners of the drop are worked out again, from all their landings, so an old
+    drop that arrives late takes its place in time. All others keep their rows. The
+    history is built from bronze where it isn't stored yet.
+    """
+    landed = stage(landing.land_csv_lines(drop_lines, landing.USER_COLUMNS, ingest_ts=arrived_at), wh, "landed_users")
+    append_table(_new_rows(landed, spark, wh, "bronze_users"), wh, "bronze_users")
+    landings = read_table(spark, wh, "bronze_users")
+    if not table_exists(spark, wh, "user_country_history"):
+        replace_table(quality.user_country_history(landings), wh, "user_country_history")
+        return
+    listed = landed.select("user_id").distinct()
+    renewed = quality.user_country_history(landings.join(listed, "user_id", "left_semi"))
+    kept = read_table(spark, wh, "user_country_history").join(listed, "user_id", "left_anti")
+    replace_table(kept.unionByName(renewed), wh, "user_country_history")
 
 
 def dimensions(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -130,30 +169,41 @@ def merge_landed_events(
 
     Invalid rows are appended to the quarantine unless they are there already.
     The dates touched are those of the valid rows and, with
-    ``refresh_attributes``, of silver rows that no longer match the dimensions; only those
+    ``refresh_attributes``, those with events of changed dimension keys; only those
     partitions are recomputed (survivors of stored rows and new rows, enriched
     from ``users``/``episodes`` or the stored dimensions) and rewritten.
     Returns the touched dates, one row per date.
     """
     use_utc(spark)
+    finish_writes(spark, wh)
     append_table(
         _new_rows(silver.quarantine(landed), spark, wh, "silver_events_rejected"),
         wh,
         "silver_events_rejected",
     )
     fresh = stage(silver.valid_events(landed), wh, "new_valid")
-    current = read_table(spark, wh, "silver_events")
     touched = fresh.select("event_date")
+    changed = noted(spark, wh, "silver_events", CHANGED_KEYS) if refresh_attributes else None
+    if changed:
+        keys = ["key_kind", "key_id"]
+        held = read_table(spark, wh, "event_dates").join(staged(spark, changed), keys, "left_semi")
+        touched = touched.unionByName(held.select("event_date"))
+    touched = touched.distinct()
+    if refresh_attributes:
+        touched = add_to_note(touched, wh, "gold_episode_daily", OUTDATED_DATES)
+    else:
+        touched = stage(touched, wh, "touched_dates")
     if users is None or episodes is None:
         users, episodes = dimensions(spark, wh)
-    if refresh_attributes:
-        touched = touched.unionByName(_stale_dates(current, users, episodes))
-    touched = stage(touched.distinct(), wh, "touched_dates")
     # One row per calendar date: a proven small side.
-    before = current.join(F.broadcast(touched), "event_date", "left_semi").select(*silver.DEDUPED_COLUMNS)
+    on_dates = lambda: read_table(spark, wh, "silver_events").join(F.broadcast(touched), "event_date", "left_semi")
+    before = on_dates().select(*silver.DEDUPED_COLUMNS)
     merged_keys = silver.dedup_events(before.unionByName(fresh.select(*silver.DEDUPED_COLUMNS)))
-    rebuilt = silver.enrich(merged_keys, users, episodes)
-    overwrite_partitions(stage(rebuilt, wh, "silver_dates"), wh, "silver_events")
+    overwrite_partitions(silver.enrich(merged_keys, users, episodes), wh, "silver_events")
+    if table_exists(spark, wh, "event_dates"):
+        overwrite_partitions(event_dates(on_dates()), wh, "event_dates")
+    if changed:
+        note(spark, wh, "silver_events", CHANGED_KEYS, None)
     return touched
 
 
@@ -173,34 +223,77 @@ def upsert_events(
     return merge_landed_events(spark, wh, landed, refresh_attributes=True)
 
 
-def refresh_gold(spark: SparkSession, wh: Warehouse, touched_dates: DataFrame) -> None:
-    """Bring the marts in line with silver after an upsert.
+def refresh_gold(
+    spark: SparkSession, wh: Warehouse, touched_dates: DataFrame | None = None, exact: bool = False
+) -> None:
+    """Bring the marts in line with silver after an upsert or an erasure.
 
-    The episode-day mart is recomputed for touched dates only; user engagement
-    and country LTR have no date in their grain and are rebuilt from silver.
+    The episode-day mart is recomputed for ``touched_dates`` and for dates that earlier runs
+    left outdated; user engagement (with exact distinct counts if ``exact``) and country
+    LTR have no date in their grain and are rebuilt from silver.
     """
+    finish_writes(spark, wh)
+    outdated = noted(spark, wh, "gold_episode_daily", OUTDATED_DATES)
+    dates = [df for df in (touched_dates, staged(spark, outdated) if outdated else None) if df is not None]
     s = read_table(spark, wh, "silver_events")
-    # One row per calendar date: a proven small side.
-    day_rows = s.join(F.broadcast(touched_dates), "event_date", "left_semi")
-    overwrite_partitions(stage(gold.episode_daily(day_rows), wh, "gold_dates"), wh, "gold_episode_daily")
-    replace_table(stage(gold.user_engagement(s), wh, "gold_users"), wh, "gold_user_engagement")
-    replace_table(stage(gold.country_ltr(s), wh, "gold_ltr"), wh, "gold_country_ltr")
+    if dates:
+        touched = reduce(DataFrame.unionByName, dates).distinct()
+        # One row per calendar date: a proven small side.
+        day_rows = s.join(F.broadcast(touched), "event_date", "left_semi")
+        overwrite_partitions(gold.episode_daily(day_rows), wh, "gold_episode_daily")
+        _empty_lost_dates(spark, wh, "gold_episode_daily", touched)
+    replace_table(gold.user_engagement(s, exact=exact), wh, "gold_user_engagement")
+    replace_table(gold.country_ltr(s), wh, "gold_country_ltr")
+    note(spark, wh, "gold_episode_daily", OUTDATED_DATES, None)
 
 
-def _drop_emptied_dates(
-    spark: SparkSession, wh: Warehouse, staged: DataFrame, from_date: str, to_date: str
-) -> None:
-    """Drop silver and mart partitions in the range that no longer have rows.
+def _empty_lost_dates(spark: SparkSession, wh: Warehouse, table: str, dates: DataFrame) -> None:
+    """Remove a table's rows on those of the given dates that silver has no rows for."""
+    held = lambda name: read_table(spark, wh, name).join(F.broadcast(dates), "event_date", "left_semi").select("event_date").distinct()
+    empty_dates(wh, table, held(table).join(held("silver_events"), "event_date", "left_anti"))
+
+
+def _erased(user_ids: list[str]) -> Column:
+    """True for rows of the given listeners, whatever the case and outer white space of the id."""
+    plain = lambda user_id: F.lower(F.regexp_replace(user_id, r"(?U)^\s+|\s+$", ""))
+    return F.coalesce(plain(F.col("user_id")).isin([plain(F.lit(u)) for u in user_ids]), F.lit(False))
+
+
+def erase_listeners(spark: SparkSession, wh: Warehouse, user_ids: list[str]) -> DataFrame:
+    """Erase listeners from bronze, silver, quarantine and dimensions, and renew the marts.
 
-    The dates checked are those of the range, so the list is bounded by its
-    length.
+    Of silver only the dates with events of these listeners are rewritten. The dates are noted
+    before the first row goes, so after a crash the next run completes the work. Returns
+    ``rows_removed`` and ``rows_left`` of the seven tables that hold or count listeners.
     """
-    lo, hi = F.to_date(F.lit(from_date)), F.to_date(F.lit(to_date))
-    stored = read_table(spark, wh, "silver_events").where(F.col("event_date").between(lo, hi))
-    emptied = stored.select("event_date").distinct().join(staged.select("event_date").distinct(), "event_date", "left_anti")
-    for (d,) in emptied.collect():
-        for table in ("silver_events", "gold_episode_daily"):
-            spark.sql(f"ALTER TABLE {wh.qualified(table)} DROP IF EXISTS PARTITION (event_date = DATE'{d}')")
+    use_utc(spark)
+    finish_writes(spark, wh)
+    tables = ["bronze_events", "bronze_users", "silver_events", "silver_events_rejected", *MARTS]
+    count = lambda: {t: read_table(spark, wh, t).count() for t in tables}
+    before = count()
+    indexed = table_exists(spark, wh, "event_dates")
+    held = (
+        read_table(spark, wh, "event_dates").where(F.col("key_kind") == "user").withColumnRenamed("key_id", "user_id")
+        if indexed else read_table(spark, wh, "silver_events")
+    )
+    touched = add_to_note(
+        held.where(_erased(user_ids)).select("event_date").distinct(), wh, "gold_episode_daily", OUTDATED_DATES
+    )
+    for table in ("bronze_events", "bronze_users", "silver_events_rejected", "dim_users", "user_country_history"):
+        if table_exists(spark, wh, table):
+            replace_table(read_table(spark, wh, table).where(~_erased(user_ids)), wh, table)
+    on_dates = lambda: read_table(spark, wh, "silver_events").join(F.broadcast(touched), "event_date", "left_semi")
+    kept = stage(on_dates().where(~_erased(user_ids)), wh, "kept_events")
+    overwrite_partitions(kept, wh, "silver_events")
+    empty_dates(wh, "silver_events", touched.join(kept.select("event_date").distinct(), "event_date", "left_anti"))
+    if indexed:
+        overwrite_partitions(event_dates(on_dates()), wh, "event_dates")
+        _empty_lost_dates(spark, wh, "event_dates", touched)
+    refresh_gold(spark, wh)
+    after = count()
+    return spark.createDataFrame(
+        [(t, before[t] - after[t], after[t]) for t in tables], "table_name string, rows_removed bigint, rows_left bigint"
+    )
 
 
 def reprocess_dates(spark: SparkSession, wh: Warehouse, from_date: str, to_date: str) -> DataFrame:
@@ -215,20 +308,29 @@ def reprocess_dates(spark: SparkSession, wh: Warehouse, from_date: str, to_date:
     lo, hi = F.to_date(F.lit(from_date)), F.to_date(F.lit(to_date))
     in_range = F.to_date("event_ts").between(lo, hi)
     bronze_events = read_table(spark, wh, "bronze_events")
-    valid = silver.valid_events(bronze_events).where(F.col("event_date").between(lo, hi))
+    # Valid timestamps start with their date, so text bounds let Parquet skip most rows.
+    dated = bronze_events.where((F.col("timestamp") >= from_date) & (F.col("timestamp") < F.date_add(hi, 1).cast("string")))
+    valid = silver.valid_events(dated).where(F.col("event_date").between(lo, hi))
     users = silver.dim_users(read_table(spark, wh, "bronze_users"))
     episodes = silver.dim_episodes(read_table(spark, wh, "bronze_episodes"))
     rebuilt = silver.enrich(silver.dedup_events(valid), users, episodes)
-    staged = stage(rebuilt, wh, "reprocess_silver")
-    _drop_emptied_dates(spark, wh, staged, from_date, to_date)
-    overwrite_partitions(staged, wh, "silver_events")
-    overwrite_partitions(stage(gold.episode_daily(staged), wh, "reprocess_gold"), wh, "gold_episode_daily")
+    finish_writes(spark, wh)
+    fresh = stage(rebuilt, wh, "reprocess_silver")
+    stored = read_table(spark, wh, "silver_events").where(F.col("event_date").between(lo, hi))
+    dates = stage(stored.select("event_date").union(fresh.select("event_date")).distinct(), wh, "reprocess_dates")
+    overwrite_partitions(fresh, wh, "silver_events")
+    empty_dates(wh, "silver_events", dates.join(fresh.select("event_date").distinct(), "event_date", "left_anti"))
+    overwrite_partitions(gold.episode_daily(fresh), wh, "gold_episode_daily")
+    if table_exists(spark, wh, "event_dates"):
+        overwrite_partitions(event_dates(fresh), wh, "event_dates")
+        _empty_lost_dates(spark, wh, "event_dates", dates)
+    _empty_lost_dates(spark, wh, "gold_episode_daily", dates)
 
     kept = read_table(spark, wh, "silver_events_rejected").where(
         F.col("event_ts").isNull() | ~in_range
     )
     fresh_rejects = silver.quarantine(bronze_events).where(in_range)
-    replace_table(stage(kept.unionByName(fresh_rejects), wh, "reprocess_quarantine"), wh, "silver_events_rejected")
+    replace_table(kept.unionByName(fresh_rejects), wh, "silver_events_rejected")
     return read_table(spark, wh, "silver_events").where(F.col("event_date").between(lo, hi))
 
 
@@ -262,5 +364,5 @@ def replay_quarantine(
     passed = stage(repaired.where(valid), wh, "replay_passed")
     merge_landed_events(spark, wh, passed.drop("_row"))
     kept = numbered.join(passed.select("_row"), "_row", "left_anti").drop("_row")
-    replace_table(stage(kept, wh, "replay_quarantine"), wh, "silver_events_rejected")
+    replace_table(kept, wh, "silver_events_rejected")
     return passed.drop("_row")

@@ -1,4 +1,4 @@
-"""End-to-end full refresh: bronze feeds to silver, quarantine, marts and answers.
+"""End-to-end full refresh: files or bronze feeds to silver, quarantine, marts and answers.
 
 Every table is rebuilt in full and replaced, so a rerun over the same input
 gives the same tables and never accumulates rows. Marts read the silver table
@@ -8,6 +8,7 @@ lets date filters prune partitions.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventmart.plans import gold, reports, silver
 from eventmart.session import use_utc
+from eventmart.sources import landing
 from eventmart.sources.tables import (
     Bronze,
     Warehouse,
@@ -100,3 +102,25 @@ def full_refresh(spark: SparkSession, bronze: Bronze, wh: Warehouse) -> tuple[Da
     except Exception:
         log.exception("full refresh failed")
         raise
+
+
+def land_files(spark: SparkSession, users: str, episodes: str, events: str, wh: Warehouse) -> Bronze:
+    """Land the files of three folders as the bronze tables, all at one instant.
+
+    Every CSV file binds its columns by its own header. The tables are replaced, so landing
+    the same files again adds no rows.
+    """
+    use_utc(spark)
+    instant = F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
+    create_declared_tables(spark, wh)
+    replace_table(landing.read_csv_files(spark, users, landing.USER_COLUMNS, instant), wh, "bronze_users")
+    replace_table(landing.read_csv_files(spark, episodes, landing.EPISODE_COLUMNS, instant), wh, "bronze_episodes")
+    replace_table(landing.read_json_files(spark, events, instant), wh, "bronze_events")
+    return Bronze(*(read_table(spark, wh, t) for t in ("bronze_events", "bronze_users", "bronze_episodes")))
+
+
+def refresh_from_files(
+    spark: SparkSession, users: str, episodes: str, events: str, wh: Warehouse
+) -> tuple[DataFrame, Answers]:
+    """The whole run, from the files of three folders to marts and business answers."""
+    return full_refresh(spark, land_files(spark, users, episodes, events, wh), wh)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventmart.plans import (
     analytics,
     churn,
+    concurrency,
     forecast,
     gold,
     incremental,
@@ -399,7 +400,7 @@ def land_events_json(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver, quarantine and the three marts; return their row counts."""
     b = _bronze(spark, folder)
-    counts, _ = refresh.full_refresh(spark, b, Warehouse(new_run_dir(spark, "refresh")))
+    counts, _ = refresh.full_refresh(spark, b, Warehouse.isolated(new_run_dir(spark, "refresh")))
     return counts
 
 
@@ -451,10 +452,36 @@ def silver_events_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """After the silver upsert, refresh the marts; return the episode-day mart."""
     wh, touched = _apply_all_drops(spark, folder)
-    incremental.refresh_gold(spark, wh, touched)
+    incremental.refresh_gold(spark, wh, touched, exact=True)
     return read_table(spark, wh, "gold_episode_daily")
 
 
+def event_date_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates that hold each listener's and episode's events, after the arriving drops."""
+    wh, _ = _apply_all_drops(spark, folder)
+    return read_table(spark, wh, "event_dates")
+
+
+def erase_listeners(spark: SparkSession, folder: str, user_ids: tuple[str, ...] = ("user_3",)) -> DataFrame:
+    """Erase listeners from every stored layer; return what each table lost and kept."""
+    return incremental.erase_listeners(spark, _fresh_warehouse(spark, folder), list(user_ids))
+
+
+def user_country_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend the stored history of countries with the arriving user drop; return it."""
+    wh = _fresh_warehouse(spark, folder, build_layers=False)
+    history = quality.user_country_history(read_table(spark, wh, "bronze_users"))
+    replace_table(history, wh, "user_country_history")
+    drop = landing.csv_lines_of(_drops(spark, folder), "users")
+    incremental.upsert_user_country_history(spark, wh, drop, F.col("arrived_at"))
+    return read_table(spark, wh, "user_country_history")
+
+
+def peak_concurrent_listens(spark: SparkSession, folder: str) -> DataFrame:
+    """Most listens in progress at one moment of each day, and the first such moment."""
+    return concurrency.peak_concurrent_listens(silver_events(spark, folder))
+
+
 def reprocess_event_dates(
     spark: SparkSession, folder: str, from_date: str = "2024-03-01", to_date: str = "2024-03-07"
 ) -> DataFrame:

@@ -1,13 +1,20 @@
-"""Table schemas, namespaces, reads and full-refresh writes.
+"""Table schemas, namespaces, reads and writes that survive a crash.
 
 Tables are Parquet. Each layer (bronze, silver, gold) is a catalog namespace;
 each table lives under a caller-given warehouse folder, so a job never writes
 where its inputs are read from.
+
+A table is replaced by writing a fresh folder and then pointing the catalog at it, which
+is one step: readers see all old rows or all new ones. When only some dates are
+replaced, the new rows are first written aside and noted in the table's properties, so
+``finish_writes`` can complete an interrupted write.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,13 +133,20 @@ DECLARED_TABLES = (
     TableSpec("gold", "gold_country_ltr", GOLD_COUNTRY_LTR, None, "Listen-through rate per country"),
 )
 
-# Conformed dimensions kept with the lineage that decides later merges.
-DIMENSION_TABLES = (
+EVENT_DATES = _schema(("key_kind", S), ("key_id", S), ("event_date", T.DateType()), ("events", T.LongType()))
+USER_COUNTRY_HISTORY = _schema(
+    ("user_id", S), ("country", S), ("valid_from", TS), ("valid_to", TS), ("is_current", T.BooleanType())
+)
+
+# Tables that incremental jobs keep beside the declared ones.
+KEPT_TABLES = (
     TableSpec("silver", "dim_users", DIM_USERS_STATE, None, "Conformed users with lineage"),
     TableSpec("silver", "dim_episodes", DIM_EPISODES_STATE, None, "Conformed episodes with lineage"),
+    TableSpec("silver", "event_dates", EVENT_DATES, "event_date", "Dates with events of each listener and episode"),
+    TableSpec("silver", "user_country_history", USER_COUNTRY_HISTORY, None, "Versions of each listener's country"),
 )
 
-SPECS = {t.name: t for t in (*DECLARED_TABLES, *DIMENSION_TABLES)}
+SPECS = {t.name: t for t in (*DECLARED_TABLES, *KEPT_TABLES)}
 
 
 @dataclass(frozen=True)
@@ -174,76 +188,174 @@ def _ddl_type(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def create_declared_tables(spark: SparkSession, wh: Warehouse) -> None:
-    """Create the eight declared tables, empty, where they do not exist yet."""
-    create_namespaces(spark, wh)
-    for spec in DECLARED_TABLES:
-        cols = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in spec.schema.fields)
-        part = f" PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+def _create_table(spark: SparkSession, wh: Warehouse, spec: TableSpec) -> None:
+    cols = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in spec.schema.fields)
+    part = f" PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+    # Partitions follow from the folders, so that a new location brings its own.
+    with _setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {wh.qualified(spec.name)} ({cols}) USING parquet"
-            f"{part} COMMENT '{spec.comment}' LOCATION '{wh.path(spec.name)}'"
+            f"{part} COMMENT '{spec.comment}' LOCATION '{wh.path(spec.name)}/first'"
         )
 
 
-def append_table(df: DataFrame, wh: Warehouse, table: str) -> None:
-    """Append rows to a declared table (created on first use)."""
-    spec = SPECS[table]
-    out = df.select(*[f.name for f in spec.schema.fields])
-    writer = out.write.mode("append").format("parquet").option("path", wh.path(table))
-    if spec.partition_by:
-        writer = writer.partitionBy(spec.partition_by)
-    writer.saveAsTable(wh.qualified(table))
-
+def create_declared_tables(spark: SparkSession, wh: Warehouse) -> None:
+    """Create the eight declared tables, empty, where they do not exist yet."""
+    create_namespaces(spark, wh)
+    for spec in DECLARED_TABLES:
+        _create_table(spark, wh, spec)
 
-def overwrite_partitions(df: DataFrame, wh: Warehouse, table: str) -> None:
-    """Replace only the partitions of a partitioned table that ``df`` has rows for.
 
-    Partitions without rows in ``df`` are left exactly as they were.
-    """
-    spark = df.sparkSession
-    spec = SPECS[table]
-    target = spark.table(wh.qualified(table))
-    out = df.select(*target.columns).hint("rebalance", spec.partition_by)
-    key = "spark.sql.sources.partitionOverwriteMode"
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting for the length of a block."""
     previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, value)
     try:
-        out.write.mode("overwrite").insertInto(wh.qualified(table))
+        yield
     finally:
         if previous is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def table_exists(spark: SparkSession, wh: Warehouse, table: str) -> bool:
+    return spark.catalog.tableExists(wh.qualified(table))
+
+
+def note(spark: SparkSession, wh: Warehouse, table: str, key: str, value: str | None) -> None:
+    """Keep a note in the table's properties, for a later run to find; ``None`` removes it."""
+    if value is None:
+        spark.sql(f"ALTER TABLE {wh.qualified(table)} UNSET TBLPROPERTIES IF EXISTS ('{key}')")
+    else:
+        spark.sql(f"ALTER TABLE {wh.qualified(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def noted(spark: SparkSession, wh: Warehouse, table: str, key: str) -> str | None:
+    """The note under ``key``, ``None`` if there is none."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {wh.qualified(table)}").collect()
+    return next((r.value for r in rows if r.key == key), None)
+
+
+def _as_declared(df: DataFrame, spec: TableSpec) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+
+
+def append_table(df: DataFrame, wh: Warehouse, table: str) -> None:
+    """Append rows to a declared table (created on first use)."""
+    spark, spec = df.sparkSession, SPECS[table]
+    _create_table(spark, wh, spec)
+    columns = spark.table(wh.qualified(table)).columns
+    _as_declared(df, spec).select(*columns).write.insertInto(wh.qualified(table))
+    spark.catalog.refreshTable(wh.qualified(table))
+
+
+def _swap_partitions(spark: SparkSession, wh: Warehouse, table: str, path: str) -> None:
+    """Put the rows written at ``path`` in place of the partitions that they belong to."""
+    rows = spark.read.schema(SPECS[table].schema).parquet(path)
+    columns = spark.table(wh.qualified(table)).columns
+    with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.select(*columns).hint("rebalance", SPECS[table].partition_by).write.insertInto(
+            wh.qualified(table), overwrite=True
+        )
     spark.catalog.refreshTable(wh.qualified(table))
 
 
+def overwrite_partitions(df: DataFrame, wh: Warehouse, table: str) -> None:
+    """Replace only the partitions of a partitioned table that ``df`` has rows for.
+
+    Partitions without rows in ``df`` are left exactly as they were. ``df`` may be computed
+    from the table itself: its rows are written aside before any old file is touched.
+    """
+    spark, spec = df.sparkSession, SPECS[table]
+    _create_table(spark, wh, spec)
+    path = _staging_path(wh, table)
+    _as_declared(df, spec).write.parquet(path)
+    note(spark, wh, table, "unfinished_write", path)
+    _swap_partitions(spark, wh, table, path)
+    note(spark, wh, table, "unfinished_write", None)
+
+
+def finish_writes(spark: SparkSession, wh: Warehouse) -> None:
+    """Complete partition writes that a crashed run left half done.
+
+    Jobs that change stored tables call this first. Only one job may change a warehouse
+    at a time.
+    """
+    for spec in SPECS.values():
+        if spec.partition_by and table_exists(spark, wh, spec.name):
+            path = noted(spark, wh, spec.name, "unfinished_write")
+            if path:
+                _swap_partitions(spark, wh, spec.name, path)
+                note(spark, wh, spec.name, "unfinished_write", None)
+
+
+def empty_dates(wh: Warehouse, table: str, dates: DataFrame) -> None:
+    """Remove all rows of the given dates (one row each) from a table partitioned by date."""
+    spark = dates.sparkSession
+    for (day,) in dates.collect():  # bounded by the calendar
+        others = [c for c in spark.table(wh.qualified(table)).columns if c != "event_date"]
+        nothing = ", ".join(f"NULL AS `{c}`" for c in others)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {wh.qualified(table)} PARTITION (event_date = DATE'{day}') SELECT {nothing} WHERE false"
+        )
+    spark.catalog.refreshTable(wh.qualified(table))
+
+
+def _staging_path(wh: Warehouse, label: str) -> str:
+    return f"{wh.root}/_staging/{label}-{uuid.uuid4().hex}"
+
+
 def stage(df: DataFrame, wh: Warehouse, label: str) -> DataFrame:
     """Write ``df`` to a fresh staging folder and read it back.
 
-    Used before replacing a table that ``df`` was computed from: the new rows
-    are safe on shared storage before any old file is touched, and the lineage
-    back to the table is cut.
+    Later steps start from the files, and the rows stay as they are when the tables that
+    they came from change.
     """
-    path = f"{wh.root}/_staging/{label}-{uuid.uuid4().hex}"
+    return staged(df.sparkSession, _write_aside(df, wh, label))
+
+
+def _write_aside(df: DataFrame, wh: Warehouse, label: str) -> str:
+    path = _staging_path(wh, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return path
+
+
+def staged(spark: SparkSession, path: str) -> DataFrame:
+    """Rows that were written aside at ``path``."""
+    return spark.read.parquet(path)
+
+
+def add_to_note(rows: DataFrame, wh: Warehouse, table: str, key: str) -> DataFrame:
+    """Add distinct rows to those noted under ``key``; return all of them as stored."""
+    spark = rows.sparkSession
+    earlier = noted(spark, wh, table, key)
+    every = rows.unionByName(staged(spark, earlier)) if earlier else rows
+    path = _write_aside(every.distinct(), wh, key)
+    note(spark, wh, table, key, path)
+    return staged(spark, path)
 
 
 def replace_table(df: DataFrame, wh: Warehouse, table: str) -> None:
-    """Replace a declared table's rows (all partitions) with ``df``.
+    """Replace a declared table's rows (all partitions) with ``df`` in one step.
+
+    The rows go to a fresh folder first, so ``df`` may read the table itself, and a crash
+    leaves the old rows in place. Old folders stay for readers that still use them; a
+    retention rule of the storage may remove them.
 
     Partitioned tables are rebalanced on the partition column first, so each
     date is written by a few tasks as a few files; adaptive execution splits a
     date that is too big for one task.
     """
-    spec = SPECS[table]
-    out = df.select(*[f.name for f in spec.schema.fields])
-    writer_df = out.hint("rebalance", spec.partition_by) if spec.partition_by else out
-    writer = writer_df.write.mode("overwrite").format("parquet").option("path", wh.path(table))
-    if spec.partition_by:
-        writer = writer.partitionBy(spec.partition_by)
-    writer.saveAsTable(wh.qualified(table))
+    spark, spec = df.sparkSession, SPECS[table]
+    _create_table(spark, wh, spec)
+    out = _as_declared(df, spec)
+    writer = out.hint("rebalance", spec.partition_by).write.partitionBy(spec.partition_by) if spec.partition_by else out.write
+    path = f"{wh.path(table)}/{uuid.uuid4().hex}"
+    writer.parquet(path)
+    spark.sql(f"ALTER TABLE {wh.qualified(table)} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(wh.qualified(table))
 
 
 def read_table(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
