@@ -99,6 +99,22 @@ def _new_rows(rows: DataFrame, spark: SparkSession, wh: Warehouse, table: str) -
     return rows.exceptAll(stored.select(rows.columns))
 
 
+def _append_batch(rows: DataFrame, wh: Warehouse, table: str, batch_id: int) -> None:
+    """Append a batch of a stream exactly once, however often it is retried.
+
+    The table's size before the batch is noted first. A retry that finds this size adds
+    all rows; otherwise it adds those that the interrupted append left out. Equal rows of
+    different batches are all kept.
+    """
+    spark, size = rows.sparkSession, read_table(rows.sparkSession, wh, table).count()
+    begun, _, before = (noted(spark, wh, table, "last_batch") or "").partition(":")
+    if begun == str(batch_id) and int(before) < size:
+        rows = _new_rows(rows, spark, wh, table)
+    else:
+        note(spark, wh, table, "last_batch", f"{batch_id}:{size}")
+    append_table(rows, wh, table)
+
+
 def _merge_dimension(
     wh: Warehouse, table: str, merged: DataFrame, kind: str, key: str, attributes: tuple[str, ...]
 ) -> None:
@@ -164,10 +180,12 @@ def merge_landed_events(
     refresh_attributes: bool = False,
     users: DataFrame | None = None,
     episodes: DataFrame | None = None,
+    batch_id: int | None = None,
 ) -> DataFrame:
     """Merge landed event rows (bronze shape) into quarantine and silver.
 
-    Invalid rows are appended to the quarantine unless they are there already.
+    Invalid rows are appended to the quarantine unless they are there already; batches of
+    a stream are told apart by ``batch_id``.
     The dates touched are those of the valid rows and, with
     ``refresh_attributes``, those with events of changed dimension keys; only those
     partitions are recomputed (survivors of stored rows and new rows, enriched
@@ -176,11 +194,11 @@ def merge_landed_events(
     """
     use_utc(spark)
     finish_writes(spark, wh)
-    append_table(
-        _new_rows(silver.quarantine(landed), spark, wh, "silver_events_rejected"),
-        wh,
-        "silver_events_rejected",
-    )
+    rejected = silver.quarantine(landed)
+    if batch_id is None:
+        append_table(_new_rows(rejected, spark, wh, "silver_events_rejected"), wh, "silver_events_rejected")
+    else:
+        _append_batch(rejected, wh, "silver_events_rejected", batch_id)
     fresh = stage(silver.valid_events(landed), wh, "new_valid")
     touched = fresh.select("event_date")
     changed = noted(spark, wh, "silver_events", CHANGED_KEYS) if refresh_attributes else None

@@ -143,7 +143,7 @@ KEPT_TABLES = (
     TableSpec("silver", "dim_users", DIM_USERS_STATE, None, "Conformed users with lineage"),
     TableSpec("silver", "dim_episodes", DIM_EPISODES_STATE, None, "Conformed episodes with lineage"),
     TableSpec("silver", "event_dates", EVENT_DATES, "event_date", "Dates with events of each listener and episode"),
-    TableSpec("silver", "user_country_history", USER_COUNTRY_HISTORY, None, "Versions of each listener's country"),
+    TableSpec("silver", "user_country_history", USER_COUNTRY_HISTORY, None, "Versions of the country of each listener"),
 )
 
 SPECS = {t.name: t for t in (*DECLARED_TABLES, *KEPT_TABLES)}

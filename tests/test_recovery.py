@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import counted
@@ -14,7 +15,8 @@ from eventmart import queries
 from eventmart.plans import incremental
 from eventmart.session import new_run_dir
 from eventmart.sources import landing
-from eventmart.sources.tables import Bronze, Warehouse, create_namespaces, read_table
+from eventmart.sources import tables
+from eventmart.sources.tables import Bronze, Warehouse, create_namespaces, read_table, replace_table
 
 LINES = "file_path string, line_no bigint, line string"
 T0 = dt.datetime(2024, 1, 1)
@@ -93,3 +95,69 @@ def test_build_queries_store_their_tables(spark, sf0001):
     for built, rows in ((queries.build_quarantine, queries.events_quarantine), (queries.build_episode_daily, queries.gold_episode_daily)):
         stored = built(spark, sf0001)
         assert stored.inputFiles() and counted(stored.collect()) == counted(rows(spark, sf0001).select(stored.columns).collect())
+
+
+def test_a_replacement_that_stops_before_the_switch_keeps_all_old_rows(spark, monkeypatch):
+    wh = warehouse(spark)
+    old = counted(read_table(spark, wh, "silver_events").collect())
+    with monkeypatch.context() as patch:
+        run = type(spark).sql
+
+        def stop(session, text, *args, **kwargs):
+            if "SET LOCATION" in text:
+                raise RuntimeError("stopped before the switch")
+            return run(session, text, *args, **kwargs)
+
+        patch.setattr(type(spark), "sql", stop)
+        with pytest.raises(RuntimeError):
+            replace_table(read_table(spark, wh, "silver_events").where("false"), wh, "silver_events")
+    assert counted(read_table(spark, wh, "silver_events").collect()) == old
+    replace_table(read_table(spark, wh, "silver_events").where("false"), wh, "silver_events")
+    assert read_table(spark, wh, "silver_events").count() == 0
+
+
+def test_a_half_done_write_of_dates_is_completed(spark, monkeypatch):
+    wh = warehouse(spark)
+    rows = read_table(spark, wh, "silver_events")
+    want = counted(rows.withColumn("country", F.lit("SE")).collect())
+
+    def stop(session, wh, table, path):  # the old date is gone, the new one isn't there yet
+        tables.empty_dates(wh, table, session.sql("SELECT DATE'2024-01-01' AS event_date"))
+        raise RuntimeError("stopped in the switch")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_swap_partitions", stop)
+        with pytest.raises(RuntimeError):
+            tables.overwrite_partitions(rows.withColumn("country", F.lit("SE")), wh, "silver_events")
+    assert read_table(spark, wh, "silver_events").count() == 0
+    tables.finish_writes(spark, wh)
+    assert counted(read_table(spark, wh, "silver_events").collect()) == want
+
+
+def test_equal_rejects_of_two_batches_are_kept_and_retries_add_none(spark):
+    wh = warehouse(spark)
+    batch = landing.land_json_lines(spark.createDataFrame([("c.json", 1, event("skip", 1))], LINES), F.lit(T0))
+    for batch_id in (0, 1, 1):
+        incremental.merge_landed_events(spark, wh, batch, batch_id=batch_id)
+    assert read_table(spark, wh, "silver_events_rejected").count() == 2
+
+
+def test_marts_are_renewed_after_an_interruption(spark):
+    wh = warehouse(spark)
+    at = F.lit(T0 + dt.timedelta(days=1))
+    drop = spark.createDataFrame([("b.json", 1, event("play", 1))], LINES)
+    incremental.upsert_events(spark, wh, drop, at)  # the run stops before the marts
+    incremental.refresh_gold(spark, wh)
+    assert read_table(spark, wh, "gold_episode_daily").count() == 2
+
+
+def test_numbers_land_as_written(spark):
+    lines = [
+        '{"duration":1.50,"user_id":123,"episode_id":"a 1.50 \\" 2.50, 3e4"}',
+        '{"duration": 1e3 ,"user_id":12345678901234567890123,"episode_id":{"x":1,"y":[1,2]}}',
+        '{"duration":-0,"context":{"duration":9.90},"user_id":"' + '\\"1.5' * 50_000 + '"}',
+    ]
+    got = landing.land_json_lines(spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], LINES)).collect()
+    assert [r.duration for r in got] == ["1.50", "1e3", "-0"]
+    assert [r.user_id for r in got] == ["123", "12345678901234567890123", '"1.5' * 50_000]
+    assert [r.episode_id for r in got] == ['a 1.50 " 2.50, 3e4', '{"x":1,"y":[1,2]}', None]
