@@ -64,7 +64,8 @@ def word_encoder(path: str) -> Callable[[str | None], bytes]:
 
     def split(chunk: str) -> bytes:
         word = chunk.rstrip(MARKS)
-        if not word.isalpha() or max(word) > "\u017f":  # accented letters up to there are single characters
+        # Accented letters up to U+017F are single characters, but lower-casing can add a mark that joins the next one.
+        if not word.lower().isalpha() or max(word) > "\u017f":
             return encode(chunk)
         ids = words[word.lower()] if word.isascii() else others[word]
         return ids + others[chunk[len(word):]] if len(word) < len(chunk) else ids

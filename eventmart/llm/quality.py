@@ -38,7 +38,7 @@ def _repeated_words(hashes: Column, windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), found).otherwise(0)
 
 
-def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+def measure_quality(docs: DataFrame, text: str | Column = "text") -> DataFrame:
     """Add the measures that the rules use, from whole texts.
 
     ``n_words`` (words between white space), ``word_chars`` (their code points),
@@ -50,7 +50,7 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     names = ["n_words", "word_chars", "n_symbols", "n_shouts", "n_lines", "n_dup_lines", "n_repeat_words"]
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in names]
-    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    body = F.coalesce(F.col(f"`{text}`") if isinstance(text, str) else text, F.lit(""))
     count = lambda kind: F.length(F.regexp_replace(body, kind, ""))
     with_words = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(
@@ -132,7 +132,7 @@ def first_rejection(rules: Mapping[str, Column], order: list[str]) -> Column:
     return F.coalesce(*(F.when(rules[name], F.lit(name)) for name in order), F.lit(None).cast("string"))
 
 
-def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, text: str | Column = "text") -> DataFrame:
     """Measures of each document with ``base_failed``, ``rejected_by`` and ``kept``.
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated passages.
@@ -149,9 +149,12 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with their own columns."""
+    """The documents that ``judge_quality`` keeps, with their own columns, whatever their names.
+
+    NULL and empty texts are left out; repeated rows are all kept or all left out; an
+    empty table gives no rows.
+    """
     # A plain filter would be moved below the measures and repeat them in its condition.
     passed = F.explode(F.when(F.col("kept"), F.array(F.lit(True)))).alias("passed")
-    names = [F.col(f"judged.`{c}`") for c in docs.columns]
-    whole = docs.select("*", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("judged"))
-    return judge_quality(whole, text).select("judged", passed).select(*names)
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    return judge_quality(whole, F.col("document").getField(text)).select("document", passed).select("document.*")

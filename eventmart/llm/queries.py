@@ -117,7 +117,7 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxic_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts and labels to learn from: all labelled documents but the held-out third."""
-    return docs.join(labels.where(~held_out()), "doc_id").select(F.col("doc_id").alias("key"), "text", "toxic")
+    return toxicity.labelled_texts(docs, labels.where(~held_out()))
 
 
 def held_out() -> Column:

@@ -27,7 +27,9 @@ TIED_WEIGHT = 1.0
 #: Examples that vote on a text; ties with the last one vote too.
 NEIGHBOURS = 25
 #: Words in at least this share of the examples are compared by a matrix product.
-COMMON = 0.1
+COMMON = 0.05
+#: Chunks of text that a worker remembers, beside the index.
+CHUNKS = 200_000
 #: Texts that are compared with the examples at once.
 TEXTS = 100
 #: Weight of the share of toxic examples in every vote.
@@ -59,7 +61,7 @@ class Vocabulary:
     def _table(self) -> ChunkTable:
         tied = {t: i for i, t in enumerate(self.tied)}
         words = {w: i for i, w in enumerate(self.words, len(tied))}
-        return ChunkTable(lambda chunk: packed(
+        return ChunkTable(limit=CHUNKS, encode=lambda chunk: packed(
             [tied[t] for t in word_terms(chunk) if t in tied] + [words[w] for w in LETTERS.findall(chunk) if w in words]
         ))
 
@@ -76,17 +78,20 @@ def learn_vocabulary(examples: DataFrame) -> Vocabulary:
         seen = {0: Counter(), 1: Counter()}
         table = ChunkTable(word_terms)
         for batch in slices(batches):
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[toxic].update(set().union(*map(table.__getitem__, set(_chunks(text)))))
+            for text, labels, toxic in zip(*(column.to_pylist() for column in batch.columns)):
+                terms = set().union(*map(table.__getitem__, set(_chunks(text))))
+                for kind, n in ((0, labels - toxic), (1, toxic)):
+                    if n:
+                        seen[kind].update(dict.fromkeys(terms, n))
         terms = [*{*seen[0], *seen[1]}]
         yield pa.RecordBatch.from_arrays(
             [pa.array(terms, pa.string()), *(pa.array([seen[i][t] for t in terms], pa.int64()) for i in (0, 1))],
             ["term", "clean", "toxic"],
         )
 
-    rows = examples.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
-    share = (rows.toxic or 0) / max(rows.n, 1)
-    counted = examples.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long").groupBy(
+    rows = examples.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).first()
+    share = (rows.toxic or 0) / max(rows.n or 0, 1)
+    counted = examples.select("text", "n", "toxic").mapInArrow(count, "term string, clean long, toxic long").groupBy(
         "term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).persist()
     try:
         words = counted.where(~F.col("term").endswith("*")).select("term").toArrow().column(0).to_pylist()
@@ -122,9 +127,12 @@ def document_frequencies(docs: DataFrame, vocabulary: Broadcast[Vocabulary], tex
     return found[:-1], int(found[-1])
 
 
-def _joined(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The values of the chosen lists, one after the other."""
-    return np.concatenate([values[:0], *(values[a:b] for a, b in zip(starts[chosen].tolist(), starts[chosen + 1].tolist()))])
+def _places(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the items of the chosen lists lie, one list after the other, and the lists' sizes."""
+    first = starts[chosen]
+    sizes = starts[chosen + 1] - first
+    ends = np.cumsum(sizes)
+    return np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0), sizes
 
 
 class ExampleIndex:
@@ -136,13 +144,13 @@ class ExampleIndex:
     double precision.
     """
 
-    def __init__(self, vocabulary: Vocabulary, idf: np.ndarray, examples: Iterable[tuple[int | None, int, bytes, bytes]]):
-        """``examples`` are key, label, places and counts, both packed."""
+    def __init__(self, vocabulary: Vocabulary, idf: np.ndarray, examples: Iterable[tuple[int | None, int, int, bytes, bytes]]):
+        """``examples`` are key, labels, toxic labels, places and counts, the last two packed."""
         self.vocabulary, self.idf = vocabulary, idf
         entries: dict[tuple[bytes, bytes], list] = {}  # places, counts -> [examples, toxic ones, least key]
-        for key, toxic, places, counts in examples:
+        for key, labels, toxic, places, counts in examples:
             entry = entries.setdefault((places, counts), [0, 0, key])
-            entry[0] += 1
+            entry[0] += labels
             entry[1] += toxic
             entry[2] = key if entry[2] is None else entry[2] if key is None else min(entry[2], key)
         n, toxic = (sum(x[i] for x in entries.values()) for i in (0, 1))
@@ -178,7 +186,7 @@ class ExampleIndex:
         others = np.flatnonzero(rows < 0)
         others = others[np.argsort(self.terms[others], kind="stable")]
         lists = np.concatenate([[0], np.cumsum(np.where(row < 0, held, 0))])
-        return weights, row, matrix, lists, entries[others], weights[others].astype(float)
+        return weights, row, matrix, lists, entries[others].astype(np.int32), weights[others]
 
     def vector(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Weights of length 1: all words, beside them the tied terms with a length of their own."""
@@ -199,21 +207,17 @@ class ExampleIndex:
         full, n = np.zeros(len(self.vocabulary)), len(self.keys)
         for (places, weights), rough in zip(queries, common @ matrix):
             rare = row[places] < 0
-            chosen = places[rare].astype(np.int64)
-            sizes = lists[chosen + 1] - lists[chosen]
-            rough = rough + np.bincount(
-                _joined(owners, lists, chosen),
-                _joined(values, lists, chosen) * np.repeat(weights[rare], sizes), n,
-            )
+            at, sizes = _places(lists, places[rare])
+            rough = rough + np.bincount(owners[at], values[at] * np.repeat(weights[rare], sizes), n)
             least = np.partition(rough, n - NEIGHBOURS)[n - NEIGHBOURS] if n > NEIGHBOURS else 0
             near = np.flatnonzero((rough > 0) & (rough >= least - 1e-4))  # far more than rounding can move them
             if not len(near):
                 yield near, np.zeros(0)
                 continue
             full[places] = weights
-            products = full[_joined(self.terms, self.starts, near)] * _joined(entry_weights, self.starts, near)
+            at, sizes = _places(self.starts, near)
+            products = full[self.terms[at]] * entry_weights[at]
             full[places] = 0
-            sizes = self.starts[near + 1] - self.starts[near]
             cosines = np.round(np.add.reduceat(products, np.cumsum(sizes) - sizes), 6)
             order = np.lexsort((near, -cosines))
             near, cosines = near[order], cosines[order]
@@ -238,20 +242,37 @@ class ExampleIndex:
             yield float(score), [k for k, _ in shown], [c for _, c in shown]
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Examples for ``score_toxicity`` from documents and a table of their labels (``key``, ``toxic``).
+
+    Labels meet hashes of the texts first. Only the ``MAX_EXAMPLES`` distinct texts that are
+    used are then read, so no other text is shuffled. Copies of a text add up their labels.
+    """
+    hashed = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    known = labels.select(F.col(f"`{key}`").alias("key"), "toxic").where(F.col("toxic").isNotNull())
+    chosen = hashed.select("key", "hash").join(known, "key").groupBy("hash").agg(
+        F.min("key").alias("key"), F.count("*").alias("n"), F.sum("toxic").alias("toxic")
+    ).orderBy("hash").limit(MAX_EXAMPLES)
+    texts = hashed.select("hash", "text").join(F.broadcast(chosen), "hash")
+    return texts.groupBy("hash", "key", "n", "toxic").agg(F.first("text").alias("text")).drop("hash")
+
+
 def index_examples(docs: DataFrame, labelled: DataFrame, text: str = "text") -> ExampleIndex:
-    """Index of labelled texts (``key``, ``text``, ``toxic``), with term statistics of all ``docs``.
+    """Index of labelled texts (see ``score_toxicity``), with term statistics of all ``docs``.
 
-    At most ``MAX_EXAMPLES`` distinct texts are indexed, those with the smallest hashes.
-    Rows without a label are left out; NULL texts count as empty.
+    At most ``MAX_EXAMPLES`` distinct texts are indexed, those with the smallest hashes; each
+    has the labels of all its copies. Rows without a label are left out; NULL texts count as empty.
     """
+    labels = F.col("n") if "n" in labelled.columns else F.lit(1)
     examples = labelled.where(F.col("toxic").isNotNull()).select(
-        F.col("key").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int")
+        F.col("key").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+        labels.cast("long").alias("n"), F.col("toxic").cast("long"),
     ).withColumn("hash", F.xxhash64("text"))
     # Only hashes are sorted and sent; they then pick the texts.
     chosen = examples.select("hash").distinct().orderBy("hash").limit(MAX_EXAMPLES)
     examples = examples.join(F.broadcast(chosen), "hash", "left_semi").groupBy("hash").agg(
-        F.min(F.struct("key", "toxic", "text")).alias("row")
-    ).select("row.*").persist()
+        F.min("key").alias("key"), F.first("text").alias("text"), F.sum("n").alias("n"), F.sum("toxic").alias("toxic")
+    ).drop("hash").persist()
     try:
         vocabulary = docs.sparkSession.sparkContext.broadcast(learn_vocabulary(examples))
         frequencies, n = document_frequencies(docs, vocabulary, text)
@@ -261,12 +282,12 @@ def index_examples(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
             for batch in slices(batches):
                 found = [[part.astype(ID_TYPE).tobytes() for part in terms.count(body)] for body in batch.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(2), *(pa.array([f[i] for f in found], pa.binary()) for i in (0, 1))],
-                    ["key", "toxic", "places", "counts"],
+                    [batch.column(0), *batch.columns[2:], *(pa.array([f[i] for f in found], pa.binary()) for i in (0, 1))],
+                    ["key", "n", "toxic", "places", "counts"],
                 )
 
-        rows = examples.select("key", "text", "toxic").mapInArrow(
-            count, "key long, toxic int, places binary, counts binary"
+        rows = examples.select("key", "text", "n", "toxic").mapInArrow(
+            count, "key long, n long, toxic long, places binary, counts binary"
         ).toArrow()  # at most MAX_EXAMPLES vectors
     finally:
         examples.unpersist()
@@ -277,7 +298,8 @@ def index_examples(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
 def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1) and its ``evidence`` to each document.
 
-    ``labelled`` has ``key``, ``text`` and ``toxic`` (0 or 1) of the examples. A text is
+    ``labelled`` has ``key``, ``text`` and ``toxic`` (0 or 1) of the examples; with a column
+    ``n`` a row stands for so many labels, and ``toxic`` is their sum. A text is
     a vector of all its words that examples have, weighted by TF-IDF over all documents;
     terms that tell toxic examples from others have extra weight. Its nearest examples by
     cosine vote with their cosine as weight. ``evidence`` has up to five of them as arrays
