@@ -61,9 +61,15 @@ def shingle_sets(docs: DataFrame, words: int, similarity: Similarity) -> DataFra
 
 
 def _in_company(rows: DataFrame) -> DataFrame:
-    """The rows whose ``bucket`` holds several sets, with its number of rows ``n``."""
-    useful = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
-    return rows.join(useful.where("low != high").select("bucket", "n"), "bucket")
+    """The rows whose ``bucket`` holds several sets, with its number of rows ``n``.
+
+    Most signatures are alone in their bucket, so the rows are shuffled once and both the
+    counting and the join read that shuffle: whole rows keep the two from being pruned apart.
+    """
+    others = [c for c in rows.columns if c != "bucket"]
+    dealt = rows.select("bucket", F.struct(*others).alias("row")).repartition("bucket")
+    useful = dealt.groupBy("bucket").agg(F.count("*").alias("n"), F.min("row").alias("low"), F.max("row").alias("high"))
+    return dealt.join(useful.where("low != high").select("bucket", "n"), "bucket").select("bucket", "row.*", "n")
 
 
 def _star_edges(members: DataFrame, run: str) -> DataFrame:
@@ -77,7 +83,7 @@ def _star_edges(members: DataFrame, run: str) -> DataFrame:
     rows = bands.select("id", "band", "x.least", F.explode("x.buckets").alias("bucket"))
     met = stored(_in_company(rows), f"{run}/met")
     able = met.groupBy("id", "band").agg(F.count("*").alias("found"), F.max("least").alias("least")).where("found >= least")
-    shared = stored(_in_company(met.drop("n").join(able.select("id", "band"), ["id", "band"], "left_semi")), f"{run}/shared")
+    shared = stored(_in_company(met.select("id", "band", "bucket").join(able.select("id", "band"), ["id", "band"], "left_semi")), f"{run}/shared")
     met = shared.groupBy("id").agg(F.avg("n").alias("met"))
     centers = shared.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("best"))
     return shared.join(centers.select("bucket", F.col("best.id").alias("center")), "bucket").where(
@@ -166,15 +172,18 @@ def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str) ->
     docs = docs.select(order_key(key).alias("doc"), F.col(text).alias("text"))
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
     members = stored(shingle_sets(hashed, words, similarity), f"{run}/members")
-    firsts = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc").alias("doc"))
+    firsts = members.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc", "text_hash")).alias("first")).select(
+        "set_id", "first.*"
+    )
 
     edges = stored(_star_edges(members, run), f"{run}/edges")
     if edges.isEmpty():
         groups = firsts.select("set_id", F.col("set_id").alias("root"), F.col("doc").alias("component"))
     else:
         needed = edges.select("id").union(edges.select("center")).distinct()
-        chosen = firsts.join(needed, firsts.set_id == needed.id).select("id", "doc")
-        texts = docs.join(chosen, "doc").select("id", "text")
+        chosen = firsts.join(needed, firsts.set_id == needed.id).select("id", "doc", "text_hash")
+        # Rows may share a key or have none; a set needs one of its texts.
+        texts = hashed.join(chosen, ["doc", "text_hash"]).groupBy("id").agg(F.first("text").alias("text"))
         compared = stored(_compare(edges, texts, words, similarity), f"{run}/compared")
         direct = compared.where("linked").select(F.col("center").alias("a"), F.col("id").alias("b"))
         links = direct.union(_other_links(compared, similarity))
@@ -227,9 +236,7 @@ def keep_one_of_each_group(
         F.col("best.doc").alias("kept_key"), F.col("best.text_hash").alias("kept_hash"),
         (F.col("root").isNotNull() & (F.col("best.rows") > 1)).alias("again"),
     )
-    found = docs.join(
-        chosen, (order_key(key) == F.col("kept_key")) & (F.xxhash64(F.col(text)) == F.col("kept_hash"))
-    )
-    return found.where("not again").select(docs.columns).union(
-        found.where("again").dropDuplicates(["kept_key", "kept_hash"]).select(docs.columns)
-    )
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), order_key(key).alias("kept_key"), F.xxhash64(F.col(text)).alias("kept_hash"))
+    found = whole.join(chosen, ["kept_key", "kept_hash"])
+    once = found.where("again").dropDuplicates(["kept_key", "kept_hash"])
+    return found.where("not again").select("document.*").union(once.select("document.*"))

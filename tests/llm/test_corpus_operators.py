@@ -293,3 +293,34 @@ def test_fixity_audit_compares_all_records_at_an_offset(spark):
     assert [(r.status, r.expected, r.found) for r in fixity.audit_replica(*map(frame, twice)).collect()] == [
         ("changed", digest("p"), digest("q"))
     ]
+
+
+def test_near_copies_without_keys_and_with_clashing_columns(spark):
+    # Made-up near copies: none has a key, and their columns are named like the operator's own.
+    words = passage(40, 60).split()
+    texts = [" ".join(words[:i] + [f"edit{i}"] + words[i + 1:]) for i in range(0, 60, 2)] * 10 + [passage(41, 60)]
+    rows = spark.createDataFrame([(None, t, True, "own") for t in texts], "doc_id long, text string, again boolean, kept_key string")
+    kept = near_duplicates.keep_one_of_each_group(rows).collect()
+    assert len(kept) == 2 and {r.kept_key for r in kept} == {"own"}
+
+
+def test_word_ids_equal_the_tokenizer_on_odd_letters():
+    from tokenizers import Tokenizer
+
+    path, dice = tokenizer("word_bpe_49k.json"), random.Random(8)
+    encode, whole = word_encoder(path), Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(0xC0, 0x180)] + list("İIıBELEDs.,;!?'-_0 9\t\ṅ́­​中ß")
+    for _ in range(3000):
+        text = "".join(dice.choice(letters) for _ in range(dice.randrange(1, 14)))
+        assert encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes(), ascii(text)
+
+
+def test_labels_of_equal_texts_add_up(spark):
+    # Made-up labels: copies of one text that disagree, in both orders of their ids.
+    docs = spark.createDataFrame([(i, passage(i % 4, 20)) for i in range(12)], "doc_id long, text string")
+    for flip in (0, 1):
+        labels = spark.createDataFrame([(i, int((i < 4) != bool(flip)) if i % 4 == 0 else 0) for i in range(8)], "doc_id long, toxic int")
+        examples = {r.key: (r.n, r.toxic) for r in toxicity.labelled_texts(docs, labels).collect()}
+        assert examples == {0: (2, 1), 1: (2, 0), 2: (2, 0), 3: (2, 0)}
+        scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.labelled_texts(docs, labels)).collect()}
+        assert scores[0] == scores[4] == scores[8]
