@@ -22,8 +22,10 @@ from eventmart.plans import (
     quality,
     refresh,
     reports,
+    retention,
     segments,
     silver,
+    transitions,
 )
 from eventmart.session import new_run_dir, use_utc
 from eventmart.sources import landing
@@ -201,6 +203,16 @@ def episode_completion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.episode_completion_funnel(silver_events(spark, folder))
 
 
+def episode_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners who got as far as each tenth of an episode's length."""
+    return retention.episode_retention_curve(silver_events(spark, folder))
+
+
+def next_episode_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """What listeners play next after each episode."""
+    return transitions.next_episode_transitions(silver_events(spark, folder))
+
+
 def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly retention of signup cohorts."""
     b = _bronze(spark, folder)
