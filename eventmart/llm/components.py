@@ -7,10 +7,22 @@ from pyspark.sql import functions as F
 
 from eventmart.session import new_run_dir
 
+#: Spark's setting to remove a query's shuffle files when it ends, not when the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, folder: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back: later steps start there."""
-    df.write.parquet(folder)
+    """Write the rows to the shared folder and read them back.
+
+    Later steps start there, so the shuffle files behind the rows are removed at once.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -14,6 +14,7 @@ from eventmart.llm.chunks import slices
 from eventmart.llm.components import connected_components, stored
 from eventmart.llm.ordering import order_key
 from eventmart.llm.shingles import (
+    BAND_BITS,
     ShingleSets,
     Similarity,
     differences,
@@ -33,8 +34,8 @@ GROUP_ELEMENTS = 2_000_000
 def shingle_sets(docs: DataFrame, words: int, similarity: Similarity) -> DataFrame:
     """``n`` (size of the shingle set), ``set_id`` (NULL for the empty set) and signatures of each row.
 
-    ``bands`` has the signatures (``buckets``) in each band of sizes, and how many of them linked
-    sets share at ``least``; copies within a task have them once.
+    ``bands`` has the signatures (``buckets``) in each band of sizes, how many of them linked
+    sets share at ``least``, and the ``band`` in their lowest bits; copies within a task have them once.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,12 +52,13 @@ def shingle_sets(docs: DataFrame, words: int, similarity: Similarity) -> DataFra
                 ids.append(i)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(bands, pa.list_(pa.struct({"buckets": pa.list_(pa.int64()), "least": pa.int32()})))],
+                 pa.array(bands, pa.list_(pa.struct({"buckets": pa.list_(pa.int64()), "least": pa.int32(), "band": pa.int32()})))],
                 ["doc", "text_hash", "n", "set_id", "bands"],
             )
 
     return docs.mapInArrow(
-        measure, "doc long, text_hash long, n long, set_id long, bands array<struct<buckets: array<long>, least: int>>"
+        measure,
+        "doc long, text_hash long, n long, set_id long, bands array<struct<buckets: array<long>, least: int, band: int>>",
     )
 
 
@@ -72,11 +74,20 @@ def _star_edges(members: DataFrame, run: str) -> DataFrame:
     The center of a bucket is its member that meets most other sets, so in a group of
     edited copies it is near the original. Sets that share fewer signatures with all others
     together than a link needs are left out first.
+
+    Most signatures occur once. They are found by counting alone, and only signatures and
+    ids are shuffled for it, since this is the largest step.
     """
-    bands = members.select(F.col("set_id").alias("id"), F.posexplode("bands").alias("band", "x"))
-    rows = bands.select("id", "band", "x.least", F.explode("x.buckets").alias("bucket"))
-    met = stored(_in_company(rows), f"{run}/met")
-    able = met.groupBy("id", "band").agg(F.count("*").alias("found"), F.max("least").alias("least")).where("found >= least")
+    rows = members.select(F.col("set_id").alias("id"), F.explode(F.flatten("bands.buckets")).alias("bucket"))
+    repeated = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    again = stored(rows.join(repeated, "bucket", "left_semi"), f"{run}/again")
+    band = F.col("bucket").bitwiseAND(int(BAND_BITS)).cast("int").alias("band")
+    met = stored(_in_company(again).select("*", band), f"{run}/met")
+    needs = members.select(F.col("set_id").alias("id"), F.explode("bands").alias("x")).groupBy("id", "x.band").agg(
+        F.min("x.least").alias("least")
+    )
+    found = met.groupBy("id", "band").agg(F.count("*").alias("found"))
+    able = found.join(needs, ["id", "band"]).where("found >= least")
     shared = stored(_in_company(met.drop("n").join(able.select("id", "band"), ["id", "band"], "left_semi")), f"{run}/shared")
     met = shared.groupBy("id").agg(F.avg("n").alias("met"))
     centers = shared.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("best"))

@@ -14,6 +14,9 @@ BAND_GROWTH = 1.5
 #: Cells of a partition; a signature leaves out one of them.
 CELLS = 3
 
+#: The lowest bits of a signature tell its band from its neighbours.
+BAND_BITS = np.uint64(3)
+
 #: Odd constants that spread bits when multiplied modulo 2 ** 64.
 FACTOR, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -74,20 +77,20 @@ class Similarity:
         apart = self.most_apart(size + min(high, 100 * size // self.percent))
         return max(1, CELLS * parts - 2 * min(apart, parts) - max(0, apart - parts))
 
-    def bands(self, size: int) -> list[tuple[int, int]]:
-        """First and last size of the bands in which a set can meet an equal or larger one."""
-        low, found = 1, []
+    def bands(self, size: int) -> list[tuple[int, int, int]]:
+        """Number, first and last size of the bands in which a set can meet an equal or larger one."""
+        number, low, found = 0, 1, []
         while low * self.percent <= 100 * size:
             high = max(low, int(low * BAND_GROWTH) - 1)
             if high >= size:
-                found.append((low, high))
-            low = high + 1
+                found.append((number, low, high))
+            number, low = number + 1, high + 1
         return found
 
 
 def signatures(elements: np.ndarray, similarity: Similarity) -> list[dict]:
-    """PartEnum signatures of a set in each of its bands: ``buckets``, and the ``least`` number
-    of them that it shares with a linked set.
+    """PartEnum signatures of a set in each of its bands: ``buckets``, the ``least`` number
+    of them that it shares with a linked set, and the ``band`` in their lowest bits.
 
     In a band, linked sets differ in at most k elements. The domain is cut into
     (k + 1) / 2 partitions, so some partition holds at most one difference, and each
@@ -96,11 +99,12 @@ def signatures(elements: np.ndarray, similarity: Similarity) -> list[dict]:
     """
     out = []
     mixed = mix(elements)
-    for low, high in similarity.bands(len(elements)):
+    for number, low, high in similarity.bands(len(elements)):
+        band = np.uint64(number) & BAND_BITS
         k = similarity.most_apart(2 * high)
         if k == 0:
             whole = mix(mixed.sum(dtype=np.uint64, keepdims=True) * FACTOR + np.uint64(low))
-            out.append({"buckets": whole.view(np.int64), "least": 1})
+            out.append({"buckets": (whole & ~BAND_BITS | band).view(np.int64), "least": 1, "band": int(band)})
             continue
         parts = (k + 2) // 2
         cell = (elements >> np.uint64(32)) * np.uint64(parts * CELLS) >> np.uint64(32)
@@ -110,8 +114,9 @@ def signatures(elements: np.ndarray, similarity: Similarity) -> list[dict]:
         sums = sums.reshape(parts, CELLS)
         rest = sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums
         place = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS) + np.uint64(low << 32)
-        found = mix(rest * FACTOR + mix(place * STEP + FACTOR)).ravel().view(np.int64)
-        out.append({"buckets": found, "least": similarity.least_shared(len(elements), high, parts)})
+        found = mix(rest * FACTOR + mix(place * STEP + FACTOR)).ravel() & ~BAND_BITS | band
+        least = similarity.least_shared(len(elements), high, parts)
+        out.append({"buckets": found.view(np.int64), "least": least, "band": int(band)})
     return out
 
 
