@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from eventmart.llm.components import connected_components, stored
 from eventmart.llm.ordering import order_key
 from eventmart.llm.shingles import (
     BAND_BITS,
+    SeenSignatures,
     ShingleSets,
     Similarity,
     differences,
@@ -30,6 +32,9 @@ GROUP_ROWS = 2000
 #: Differences from a center that one task works on at once; larger groups are split.
 GROUP_ELEMENTS = 2_000_000
 
+#: Signatures that one task searches for repeated ones.
+TASK_SIGNATURES = 2_000_000
+
 
 def shingle_sets(docs: DataFrame, words: int, similarity: Similarity) -> DataFrame:
     """``n`` (size of the shingle set), ``set_id`` (NULL for the empty set) and signatures of each row.
@@ -68,19 +73,45 @@ def _in_company(rows: DataFrame) -> DataFrame:
     return rows.join(useful.where("low != high").select("bucket", "n"), "bucket")
 
 
+def _repeated_signatures(members: DataFrame) -> DataFrame:
+    """``id`` and ``bucket`` for each signature that occurs in several rows.
+
+    Most signatures occur once, and this step sees them all. So they are dealt out by value
+    as packed numbers, shuffled once, and only the repeated ones become rows. A task keeps each
+    different signature once, however many sets share it.
+    """
+    rows = members.where("bands is not null").select("set_id", F.flatten("bands.buckets").alias("buckets"))
+    total = rows.agg(F.sum(F.size("buckets"))).first()[0] or 0
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_SIGNATURES + 1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 2000):
+            buckets = batch.column(1).flatten().to_numpy()
+            ids = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy())
+            part = (buckets.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            order = np.argsort(part, kind="stable")
+            numbers, starts = np.unique(part[order], return_index=True)
+            pack = lambda values: pa.array([v.tobytes() for v in np.split(values[order], starts[1:])][: len(numbers)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), pack(ids), pack(buckets)], ["part", "ids", "buckets"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = SeenSignatures()
+        for batch in slices(batches, 100):
+            ids, buckets = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int64) for c in ("ids", "buckets"))
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in seen.repeated(ids, buckets)], ["id", "bucket"])
+
+    dealt = rows.mapInArrow(deal, "part int, ids binary, buckets binary")
+    return dealt.repartitionById(parts, "part").mapInArrow(find, "id long, bucket long")
+
+
 def _star_edges(members: DataFrame, run: str) -> DataFrame:
     """``center`` and ``id`` for each set that shares a bucket with others.
 
     The center of a bucket is its member that meets most other sets, so in a group of
     edited copies it is near the original. Sets that share fewer signatures with all others
     together than a link needs are left out first.
-
-    Most signatures occur once. They are found by counting alone, and only signatures and
-    ids are shuffled for it, since this is the largest step.
     """
-    rows = members.select(F.col("set_id").alias("id"), F.explode(F.flatten("bands.buckets")).alias("bucket"))
-    repeated = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    again = stored(rows.join(repeated, "bucket", "left_semi"), f"{run}/again")
+    again = stored(_repeated_signatures(members), f"{run}/again")
     band = F.col("bucket").bitwiseAND(int(BAND_BITS)).cast("int").alias("band")
     met = stored(_in_company(again).select("*", band), f"{run}/met")
     needs = members.select(F.col("set_id").alias("id"), F.explode("bands").alias("x")).groupBy("id", "x.band").agg(
@@ -97,26 +128,51 @@ def _star_edges(members: DataFrame, run: str) -> DataFrame:
 
 
 def _compare(edges: DataFrame, texts: DataFrame, words: int, similarity: Similarity) -> DataFrame:
-    """Compare each set with its center: ``center``, ``id``, ``linked`` and the
-    sizes and ``differences`` of both.
+    """Compare each set with its center: ``center``, ``id``, ``linked`` and, for the groups
+    that are too large for one task, the sizes and differences (``apart``) of both.
 
-    Rows are sorted so that a center comes before its sets; a task holds one center and
-    the set at hand. Centers with many sets are repeated over as many tasks as needed.
+    Rows are sorted so that a center comes before its sets. A task keeps the differences of
+    one center's sets and also finds the links among them, which are returned like those
+    with a center. Centers with many sets are repeated over as many tasks as needed.
     """
     shares = edges.groupBy("center").agg(F.expr(f"count(*) div {GROUP_ROWS} + 1").alias("shares"))
     others = edges.join(shares, "center").select(
-        "center", F.expr("pmod(xxhash64(id), shares)").alias("share"), F.lit(1).alias("place"), "id"
+        "center", F.expr("pmod(xxhash64(id), shares)").alias("share"), F.lit(1).alias("place"), "id", "shares"
     )
     centers = shares.select(
         "center", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-        F.lit(0).alias("place"), F.col("center").alias("id"),
+        F.lit(0).alias("place"), F.col("center").alias("id"), "shares",
     )
 
+    def links(group: list[tuple]) -> list[tuple]:
+        """The links with the center and those among its sets."""
+        if not group:
+            return []
+        centers, ids, linked, center_sizes, sizes, apart = zip(*group)
+        found = [(c, i, True, None, None, None) for c, i, joined in zip(centers, ids, linked) if joined]
+        if len(found) < len(group) > 1:
+            pairs = links_beside_center(center_sizes[0], sizes, apart, linked, similarity)
+            found += [(ids[i], ids[j], True, None, None, None) for i, j in pairs]
+        return found
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, current, center = ShingleSets(words), None, np.zeros(0, np.uint64)
+        group: list[tuple] = []
+        elements, whole = 0, True
+
+        def rows(out: list[tuple]) -> pa.RecordBatch:
+            types = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(v, t) for v, t in zip(zip(*out) if out else [[]] * len(types), types)],
+                ["center", "id", "linked", "center_size", "size", "apart"],
+            )
+
         for batch in slices(batches, 100):
             out: list[tuple] = []
-            for c, place, i, text in zip(*(batch.column(k).to_pylist() for k in range(4))):
+            for c, place, i, text, shares in zip(*(batch.column(k).to_pylist() for k in range(5))):
+                if place == 0:
+                    out += links(group)
+                    group, elements, whole = [], 0, shares == 1
                 other = sets(text)
                 if set_id(other) != i:  # another text under a repeated key
                     continue
@@ -126,26 +182,27 @@ def _compare(edges: DataFrame, texts: DataFrame, words: int, similarity: Similar
                     apart = differences(center, other)
                     common = (len(center) + len(other) - len(apart)) // 2
                     linked = similarity.links(common, len(center), len(other))
-                    out.append((c, i, linked, len(center), len(other), apart.astype(np.int64)))
-            if out:
-                types = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(v, t) for v, t in zip(zip(*out), types)],
-                    ["center", "id", "linked", "center_size", "size", "apart"],
-                )
-
-    rows = others.union(centers).join(texts, "id").select("center", "share", "place", "id", "text")
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, "center", "share").sortWithinPartitions("center", "share", "place").select(
-        "center", "place", "id", "text"
+                    group.append((c, i, linked, len(center), len(other), apart.view(np.int64)))
+                    elements += len(apart)
+                    if not whole or elements > GROUP_ELEMENTS:
+                        out, group, whole = out + group, [], False
+            yield rows(out)
+        yield rows(links(group))
+
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = others.union(centers).join(texts, "id").select("center", "share", "place", "id", "text", "shares")
+    return placed.repartition(parts, "center", "share").sortWithinPartitions("center", "share", "place").select(
+        "center", "place", "id", "text", "shares"
     ).mapInArrow(compare, "center long, id long, linked boolean, center_size int, size int, apart array<long>")
 
 
 def _other_links(compared: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` between sets of one center, of which one at least doesn't link with it.
 
-    A group is split into shares by its size; each pair of shares is one task's work.
+    For groups whose differences were too many for one task. A group is split into shares by
+    its size; each pair of shares is one task's work.
     """
+    compared = compared.where("apart is not null")
     groups = compared.groupBy("center").agg(
         (F.sum(F.size("apart")) / GROUP_ELEMENTS).cast("int").alias("last"),
         F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("free"),
@@ -176,12 +233,15 @@ def _grouped(docs: DataFrame, words: int, percent: int, key: str, text: str) ->
     run = new_run_dir(spark, "near-duplicates")
     docs = docs.select(order_key(key).alias("doc"), F.col(text).alias("text"))
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    members = stored(shingle_sets(hashed, words, similarity), f"{run}/members")
+    signed = stored(shingle_sets(hashed, words, similarity), f"{run}/signed")
+    members = stored(signed.drop("bands"), f"{run}/members")
     firsts = members.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc", "text_hash")).alias("first")).select(
         "set_id", "first.*"
     )
 
-    edges = stored(_star_edges(members, run), f"{run}/edges")
+    edges = stored(_star_edges(signed, run), f"{run}/edges")
+    # The signatures take much room and aren't needed any more: no rows replace them.
+    spark.createDataFrame([], "set_id long").write.mode("overwrite").parquet(f"{run}/signed")
     if edges.isEmpty():
         groups = firsts.select("set_id", F.col("set_id").alias("root"), F.col("doc").alias("component"))
     else:

@@ -120,6 +120,38 @@ def signatures(elements: np.ndarray, similarity: Similarity) -> list[dict]:
     return out
 
 
+class SeenSignatures:
+    """Tells repeated signatures from those that occur once, block by block.
+
+    Each different signature is kept once, with the set that had it first.
+    """
+
+    def __init__(self):
+        self.values, self.owners, self.alone = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+
+    def repeated(self, ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sets and their signatures that are known to be repeated since this block.
+
+        A signature's first set is returned when the second one comes.
+        """
+        order = np.argsort(values, kind="stable")
+        ids, values = ids[order], values[order]
+        found, first, count = np.unique(values, return_index=True, return_counts=True)
+        at = np.searchsorted(self.values, found)
+        known = np.zeros(len(found), bool)
+        inside = at < len(self.values)
+        known[inside] = self.values[at[inside]] == found[inside]
+        again = np.repeat(known | (count > 1), count)
+        late = at[known][self.alone[at[known]]]
+        self.alone[late] = False
+        out = np.concatenate([ids[again], self.owners[late]]), np.concatenate([values[again], self.values[late]])
+        new = ~known
+        self.values = np.insert(self.values, at[new], found[new])
+        self.owners = np.insert(self.owners, at[new], ids[first[new]])
+        self.alone = np.insert(self.alone, at[new], count[new] == 1)
+        return out
+
+
 def differences(center: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Elements in just one of two sets, those that the center lacks first."""
     return np.concatenate([

@@ -25,6 +25,7 @@ from eventmart.llm import (
     url_filters,
 )
 from eventmart.llm.chunks import ID_TYPE, word_encoder
+from eventmart.llm.shingles import SeenSignatures
 from eventmart.session import new_run_dir
 
 DOCS = "doc_id long, text string, shard string"
@@ -271,6 +272,39 @@ def test_groups_without_own_key_keep_one_row_each(spark):
     assert Counter(map(tuple, kept)) == Counter([(None, passage(i, 30)) for i in (1, 2, 3)] + [(7, passage(i, 30)) for i in (4, 5)])
 
 
+def test_repeated_signatures_are_found_in_any_block():
+    dice = random.Random(3)
+    pairs = [(i, dice.randrange(400)) for i in range(500)]
+    seen, found = SeenSignatures(), []
+    for start in range(0, 500, 70):
+        ids, values = np.array(pairs[start:start + 70], np.int64).T
+        found += zip(*(a.tolist() for a in seen.repeated(ids, values)))
+    times = Counter(value for _, value in pairs)
+    assert sorted(found) == sorted(p for p in pairs if times[p[1]] > 1)
+
+
+def test_only_large_groups_store_their_differences(spark, monkeypatch):
+    text = passage(5, 120).split()
+    # Made-up copies, each with another word at the end or changed words in the middle.
+    rows = [(i, " ".join(text[: 60 - i % 7] + [f"x{i}"] + text[60 + i % 5:])) for i in range(30)]
+    docs, tables = spark.createDataFrame(rows, "doc_id long, text string"), {}
+
+    def stored(df, folder, store=near_duplicates.stored):
+        tables[folder.rpartition("/")[2]] = store(df, folder)
+        return tables[folder.rpartition("/")[2]]
+
+    def groups():
+        found = near_duplicates.near_duplicate_groups(docs, 3, 80).collect()
+        return sorted((r.doc_id, r.component_id) for r in found), tables["compared"].where("apart is not null").count()
+
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    small, differences = groups()
+    assert differences == 0
+    monkeypatch.setattr(near_duplicates, "GROUP_ELEMENTS", 20)
+    large, differences = groups()
+    assert differences > 0 and large == small
+
+
 def test_fixity_audit_finds_the_damage(spark):
     rows = [("a", i * 9000, f"record {i}") for i in range(60)] + [("b", 0, "x"), (None, None, None)]
     bad = [r for r in rows if r[1] != 18000]
