@@ -27,6 +27,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.llm.components import stored
+from eventmart.session import new_run_dir
+
 log = logging.getLogger("eventmart.models")
 
 DAY_MICROS = 24 * 3600 * 1_000_000
@@ -137,11 +140,19 @@ def completion_propensity(
     With ``model_dir`` the fitted pipeline is saved there, with a metadata file
     naming the cutoff, the features and the area under the ROC curve measured
     on the scored plays.
+
+    The events and then the features are stored, since labels, rates, training and scoring
+    each read them and would build ``silver`` anew.
     """
+    run = new_run_dir(silver.sparkSession, "completion")
+    silver = stored(
+        silver.select("user_id", "episode_id", "event_type", "event_ts", "event_date", "episode_duration_seconds"),
+        f"{run}/events",
+    )
     labelled = completion_labels(silver)
     users, episodes = _history_features(silver, cutoff)
     lengths = _episode_lengths(silver, cutoff)
-    data = _features(labelled, users, episodes, lengths)
+    data = stored(_features(labelled, users, episodes, lengths), f"{run}/features")
     cut = F.lit(cutoff).cast("date")
     train = data.where(F.to_date("event_ts") < cut)
     test = data.where(F.to_date("event_ts") >= cut)
