@@ -25,6 +25,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.components import stored
+from eventmart.session import new_run_dir
+
 log = logging.getLogger("eventmart.churn")
 
 FEATURES = (
@@ -78,9 +81,13 @@ class ChurnResult:
 
 
 def listener_churn_risk(silver: DataFrame, horizon_days: int = 14, reg: float = 0.01) -> ChurnResult:
-    """Churn risk for every listener active at the latest date."""
-    ud = _user_days(silver)
-    anchor = silver.agg(F.max("event_date")).scalar()
+    """Churn risk for every listener active at the latest date.
+
+    The days of each listener are stored first: training, checking and scoring all read
+    them, and each would build ``silver`` anew.
+    """
+    ud = stored(_user_days(silver), f"{new_run_dir(silver.sparkSession, 'churn')}/user-days")
+    anchor = ud.agg(F.max("event_date")).scalar()
     train = churn_examples(ud, F.date_sub(anchor, 2 * horizon_days), horizon_days)
     holdout = churn_examples(ud, F.date_sub(anchor, horizon_days), horizon_days)
     current = churn_examples(ud, anchor, horizon_days)
