@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.plans import churn, models
+from eventmart.plans import churn, models, segments
 
 # Made-up plays and completions of 40 listeners on 60 days.
 DICE = random.Random(7)
@@ -25,8 +25,9 @@ COLUMNS = (
 
 @pytest.mark.parametrize("report", [
     lambda events: churn.listener_churn_risk(events).scored,
+    lambda events: segments.listener_segments(events, k=2),
     lambda events: models.completion_propensity(events, "2024-03-01").scored,
-], ids=["churn", "completion"])
+], ids=["churn", "segments", "completion"])
 def test_events_are_read_once(spark, report):
     read = spark.sparkContext.accumulator(0)
 
