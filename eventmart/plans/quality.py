@@ -62,41 +62,22 @@ def _as_text(c: Column, dt: T.DataType) -> Column:
 def column_profile(df: DataFrame) -> DataFrame:
     """Rows, NULLs, minimum, maximum and exact distinct values for every column.
 
-    One pass computes every statistic for every column; the wide row is then
-    unpivoted to one row per column. Minimum and maximum follow the column's
-    own order (binary for text); timestamps render in the session zone.
+    Each column is read and grouped by itself, so its repeated values are folded before
+    they are shuffled. Minimum and maximum follow the column's own order (binary for text);
+    timestamps render in the session zone.
     """
-    fields = df.schema.fields
-    aggs = [F.count("*").alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [
-            F.count_if(c.isNull()).alias(f"_n{i}"),
-            F.min(c).alias(f"_lo{i}"),
-            F.max(c).alias(f"_hi{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"_n{i}").alias("null_count"),
-                _as_text(F.col(f"_lo{i}"), f.dataType).alias("min_value"),
-                _as_text(F.col(f"_hi{i}"), f.dataType).alias("max_value"),
-                F.col(f"_d{i}").alias("distinct_count"),
-            )
-            for i, f in enumerate(fields)
-        ]
-    )
-    return wide.select("_rows", F.explode(rows).alias("p")).select(
-        "p.column_name",
-        F.col("_rows").alias("row_count"),
-        "p.null_count",
-        "p.min_value",
-        "p.max_value",
-        "p.distinct_count",
-    )
+    def profile(f: T.StructField) -> DataFrame:
+        value = F.col("value")
+        counts = df.groupBy(F.col(f"`{f.name}`").alias("value")).agg(F.count("*").alias("n"))
+        return counts.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            _as_text(F.min(value), f.dataType).alias("min_value"),
+            _as_text(F.max(value), f.dataType).alias("max_value"),
+            F.count(value).alias("distinct_count"),
+        ).select(F.lit(f.name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(profile, df.schema.fields))
 
 
 def reject_reason_summary(bronze_events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.plans import churn, models, segments
+from eventmart.plans import churn, models, quality, segments
 
 # Made-up plays and completions of 40 listeners on 60 days.
 DICE = random.Random(7)
@@ -38,3 +38,14 @@ def test_events_are_read_once(spark, report):
     events = spark.createDataFrame(ROWS, COLUMNS).withColumn("event_type", F.udf(seen).asNondeterministic()("event_type"))
     assert report(events).count() > 0
     assert read.value == len(ROWS)
+
+
+def test_profile_groups_each_column_by_itself(spark, capsys):
+    rows = spark.createDataFrame([("a", None), ("a", 2), (None, 10), ("b", 2)], "name string, size int")
+    profile = quality.column_profile(rows)
+    assert sorted(map(tuple, profile.collect())) == [("name", 4, 1, "a", "b", 2), ("size", 4, 1, "2", "10", 2)]
+    assert [tuple(r) for r in quality.column_profile(rows.where("false")).collect()] == [
+        ("name", 0, 0, None, None, 0), ("size", 0, 0, None, None, 0)
+    ]
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out  # no copy of every row for every column
