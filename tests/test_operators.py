@@ -52,6 +52,13 @@ def test_sessions_equal_the_per_user_split(spark, seed):
     assert len(got) == len(python_sessions(events, 300))
 
 
+def test_sessions_sort_only_one_row_per_slice(spark):
+    events = spark.createDataFrame([("u", dt.datetime(2024, 1, 1), "e")], "user_id string, event_ts timestamp, episode_id string")
+    plan = sessions(events)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not [line for line in windows if "_micros" in line]
+
+
 def test_survivor_is_first_by_order_and_combines_before_the_shuffle(spark):
     rng = random.Random(7)
     rows = [(rng.choice("kkkkxyz"), rng.choice([None, 1, 2, 3]), rng.choice(["p", "q", None])) for _ in range(300)]
