@@ -8,9 +8,12 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from eventmart.plans import incremental
 from eventmart.session import new_run_dir
 from eventmart.sources.tables import Bronze, Warehouse, create_namespaces, read_table
+from eventmart.streaming import events as ev
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -33,3 +36,10 @@ def test_erasure_leaves_no_copies_of_events(spark):
     assert [r.user_id for r in read_table(spark, wh, "silver_events").collect()] == ["u"]
     staged = [spark.read.parquet(str(folder)).columns for folder in (local(wh.root) / "_staging").iterdir()]
     assert staged and not [columns for columns in staged if "user_id" in columns]
+
+
+def test_first_arrivals_are_stored_as_one_file_per_date(spark):
+    wh = Warehouse.isolated(new_run_dir(spark, "append-test"))
+    rows = spark.range(80).select("id", F.date_add(F.lit(T0.date()), (F.col("id") % 2).cast("int")).alias("event_date"))
+    ev._append(rows.repartition(8), wh, "rows", "event_date")
+    assert len(list(local(wh.root).glob("stream/rows/event_date=*/*.parquet"))) == 2
