@@ -1,4 +1,4 @@
-"""Jobs leave no copies or scattered files behind.
+"""Jobs read events in small parts and leave no copies or scattered files behind.
 
 All rows are made up for the tests.
 """
@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from eventmart.plans import incremental
-from eventmart.session import new_run_dir
+from eventmart.session import SPLIT_BYTES, new_run_dir, use_event_splits
 from eventmart.sources.tables import Bronze, Warehouse, create_namespaces, read_table
 from eventmart.streaming import events as ev
 
@@ -43,3 +43,13 @@ def test_first_arrivals_are_stored_as_one_file_per_date(spark):
     rows = spark.range(80).select("id", F.date_add(F.lit(T0.date()), (F.col("id") % 2).cast("int")).alias("event_date"))
     ev._append(rows.repartition(8), wh, "rows", "event_date")
     assert len(list(local(wh.root).glob("stream/rows/event_date=*/*.parquet"))) == 2
+
+
+def test_event_files_are_read_in_small_parts(spark):
+    fresh = spark.newSession()
+    fresh.conf.unset(SPLIT_BYTES)
+    use_event_splits(fresh)
+    assert fresh.conf.get(SPLIT_BYTES) == "32m"
+    fresh.conf.set(SPLIT_BYTES, "8m")
+    use_event_splits(fresh)
+    assert fresh.conf.get(SPLIT_BYTES) == "8m"
