@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import is_listen, ratio
+from eventmart.operators.joins import left_join_dimension
 
 # Relative standard deviation of the distinct-episode estimate in the user
 # engagement mart (Spark's default precision for approximate distinct counts).
@@ -23,7 +24,22 @@ def episode_daily(silver: DataFrame) -> DataFrame:
     A NULL title (unknown episode) is a group of its own; days with only pause
     or seek events appear with zero counts. The mean skips NULL durations.
     """
-    return silver.groupBy("episode_id", "episode_title", "event_date").agg(
+    return _daily(silver, "episode_id", "episode_title", "event_date")
+
+
+def episode_daily_of_events(events: DataFrame, episodes: DataFrame, episodes_bound: int | None = None) -> DataFrame:
+    """``episode_daily`` from deduplicated events that have no titles yet.
+
+    An episode has one title, so titles join the daily counts and not the events: a large
+    catalogue then moves one row per episode and day, and no task gets all events of an episode.
+    """
+    daily = _daily(events, "episode_id", "event_date")
+    titled = left_join_dimension(daily, episodes.select("episode_id", "episode_title"), "episode_id", episodes_bound)
+    return titled.select("episode_id", "episode_title", "event_date", *daily.columns[2:])
+
+
+def _daily(events: DataFrame, *keys: str) -> DataFrame:
+    return events.groupBy(*keys).agg(
         F.count_if(F.col("event_type") == "play").alias("play_count"),
         F.count_if(F.col("event_type") == "complete").alias("complete_count"),
         F.avg("duration").alias("avg_duration_seconds"),
