@@ -52,10 +52,30 @@ def user_engagement(silver: DataFrame, exact: bool = False, rsd: float = DISTINC
     A play and a complete of one episode are two listen events. The distinct
     episode count is a HyperLogLog++ estimate unless ``exact`` is set.
     """
+    return _engagement(silver, exact, rsd, "user_id", "country")
+
+
+def user_engagement_of_events(
+    events: DataFrame,
+    users: DataFrame,
+    users_bound: int | None = None,
+    exact: bool = False,
+    rsd: float = DISTINCT_EPISODES_RSD,
+) -> DataFrame:
+    """``user_engagement`` from deduplicated events that have no countries yet.
+
+    A user has one country, so countries join the summaries and not the events.
+    """
+    summary = _engagement(events, exact, rsd, "user_id")
+    placed = left_join_dimension(summary, users.select("user_id", "country"), "user_id", users_bound)
+    return placed.select("user_id", "country", *summary.columns[1:])
+
+
+def _engagement(events: DataFrame, exact: bool, rsd: float, *keys: str) -> DataFrame:
     distinct = (
         F.count_distinct("episode_id") if exact else F.approx_count_distinct("episode_id", rsd)
     )
-    return silver.groupBy("user_id", "country").agg(
+    return events.groupBy(*keys).agg(
         F.count_if(is_listen("event_type")).alias("listen_events"),
         F.avg("duration").alias("avg_session_duration_seconds"),
         distinct.cast("bigint").alias("distinct_episodes"),

@@ -53,3 +53,10 @@ def test_titles_join_daily_counts(spark, folder):
     daily = queries.gold_episode_daily(spark, folder)
     assert ":- Aggregate [episode_id" in joined_rows(daily)
     assert counted(daily.collect()) == counted(gold.episode_daily(queries.silver_events(spark, folder)).collect())
+
+
+@pytest.mark.parametrize("query, exact", [(queries.gold_user_engagement, False), (queries.gold_user_engagement_exact, True)])
+def test_countries_join_listener_summaries(spark, folder, query, exact):
+    summary = query(spark, folder)
+    assert ":- Aggregate [user_id" in joined_rows(summary) and "event_type" not in joined_rows(summary).split("]")[0]
+    assert counted(summary.collect()) == counted(gold.user_engagement(queries.silver_events(spark, folder), exact).collect())
