@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import counted
 from eventmart import queries
-from eventmart.plans import incremental
+from eventmart.plans import incremental, silver
 from eventmart.session import new_run_dir
 from eventmart.sources import landing
 from eventmart.sources import tables
@@ -161,3 +161,26 @@ def test_numbers_land_as_written(spark):
     assert [r.duration for r in got] == ["1.50", "1e3", "-0"]
     assert [r.user_id for r in got] == ["123", "12345678901234567890123", '"1.5' * 50_000]
     assert [r.episode_id for r in got] == ['a 1.50 " 2.50, 3e4', '{"x":1,"y":[1,2]}', None]
+
+
+def test_small_dimensions_are_not_a_reason_to_move_events(spark, monkeypatch):
+    """A merge broadcasts dimensions of few rows, whatever Spark estimates their size to be."""
+    wh = warehouse(spark)
+    enrich, plans = silver.enrich, []
+
+    def seen(*args, **kwargs):
+        rows = enrich(*args, **kwargs)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(silver, "enrich", seen)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        incremental.upsert_events(spark, wh, spark.createDataFrame([("b.json", 1, event("play", 1))], LINES), F.lit(T0))
+        incremental.reprocess_dates(spark, wh, "2024-01-01", "2024-01-02")
+    finally:
+        spark.conf.set(key, previous)
+    assert len(plans) == 2 and not [plan for plan in plans if "SortMergeJoin" in plan]
+    assert read_table(spark, wh, "silver_events").count() == 2
